@@ -27,7 +27,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole and split on line feeds, so line numbers are exact;
     use it for files of modest size such as truth lists and uploads.
     """
-    raw = spark.read.option("wholetext", "true").text(path)
+    raw = spark.read.text(path, wholetext=True)
     parts = raw.select(F.col("_metadata.file_path").alias("file_name"), F.split("value", "\n").alias("_lines"))
     lines = parts.select("file_name", F.size("_lines").alias("_n"), F.posexplode("_lines").alias("i", "line"))
     # A final line feed ends the last line; it does not start an empty one.
