@@ -342,3 +342,24 @@ def units_in_status(spark: SparkSession, tables_dir: str, run_id: str | None = N
 
 def approx_residual_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.approx_residual_quantiles(predictions(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def ingest_engine_cycles_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the delivered readings into a new curated table and return it."""
+    from fleetlife.streaming.ingest import ingest_stream
+
+    work = new_work_dir(spark, "curated_telemetry_stream")
+    table = ingest_stream(spark, tables_dir, f"{work}/table", f"{work}/checkpoint", file_glob=f"{tables.ENGINE_CYCLES}.parquet")
+    return table.read().select(*CURATED_COLUMNS)
+
+
+def score_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the upload lines through the arrival scorer with the typed datasets' scalers."""
+    from fleetlife.streaming.arrivals import score_arrivals as run
+
+    _, scaler = _features(spark, tables_dir)
+    work = new_work_dir(spark, "arrivals")
+    return run(spark, tables_dir, scaler, f"{work}/out", f"{work}/checkpoint", file_glob=f"{tables.UPLOAD_LINES}.parquet")
