@@ -363,3 +363,48 @@ def score_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, scaler = _features(spark, tables_dir)
     work = new_work_dir(spark, "arrivals")
     return run(spark, tables_dir, scaler, f"{work}/out", f"{work}/checkpoint", file_glob=f"{tables.UPLOAD_LINES}.parquet")
+
+
+# ---------------------------------------------------------------- models
+
+
+def fit_linear_rul_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from fleetlife.plans.training import fit_mllib_models
+
+    return fit_mllib_models(spark, telemetry(spark, tables_dir), truth(spark, tables_dir), "linear")
+
+
+def fit_gbt_rul_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from fleetlife.plans.training import fit_mllib_models
+
+    return fit_mllib_models(spark, telemetry(spark, tables_dir), truth(spark, tables_dir), "gbt")
+
+
+def run_all_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every catalogue dataset end to end: typed ones from the curated telemetry, archived ones from text."""
+    from fleetlife.plans.training import run_all_datasets as run
+
+    cols = list(config.ROW_KEYS) + list(config.VALUE_COLUMNS)
+    both = telemetry(spark, tables_dir).select(*cols).unionByName(text_telemetry(spark, tables_dir).select(*cols))
+    catalogue = tables.load(spark, tables_dir, tables.FLEET_DATASETS)
+    # The catalogue is a handful of rows, one per dataset.
+    datasets = [r.dataset for r in catalogue.select("dataset").orderBy("dataset").collect()]
+    return run(spark, both, truth(spark, tables_dir), datasets, new_work_dir(spark, "all_datasets"))
+
+
+def model_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the scaler and the reference model of every typed dataset, then read the scaler back.
+
+    Loading a dataset without a stored model raises `MissingModelError`.
+    """
+    from fleetlife.models.reference import SCALE
+
+    _, scaler = _features(spark, tables_dir)
+    store = stores.ModelStore(spark, new_work_dir(spark, "model_store"))
+    store.save_scaler(scaler)
+    weights = spark.createDataFrame(
+        [(ds, "reference", "scale", 0, [1], [SCALE]) for ds in TYPED_DATASETS],
+        "dataset string, kind string, name string, position int, shape array<int>, values array<double>",
+    )
+    store.save_weights(weights)
+    return store.scaler(TYPED_DATASETS)
