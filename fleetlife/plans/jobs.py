@@ -408,3 +408,42 @@ def model_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     store.save_weights(weights)
     return store.scaler(TYPED_DATASETS)
+
+
+# Epoch limit of the registered network jobs: early stopping still applies
+# below it; raise it to 100 for a full training run.
+NETWORK_MAX_EPOCHS = 8
+
+
+def _lstm_config(max_epochs: int):
+    from fleetlife.models.lstm_spark import TrainConfig
+
+    return TrainConfig(max_epochs=max_epochs)
+
+
+def fit_lstm_rul_model(spark: SparkSession, tables_dir: str, max_epochs: int = NETWORK_MAX_EPOCHS) -> DataFrame:
+    from fleetlife.plans.training import fit_lstm_models
+
+    results, _, _ = fit_lstm_models(spark, telemetry(spark, tables_dir), truth(spark, tables_dir), cfg=_lstm_config(max_epochs))
+    return results.select("dataset", "n_train", "n_validation", "baseline_rmse", "val_rmse", "test_rmse", "n_parameters", "epochs_run")
+
+
+def training_history(spark: SparkSession, tables_dir: str, max_epochs: int = NETWORK_MAX_EPOCHS) -> DataFrame:
+    from fleetlife.plans.training import fit_lstm_models
+
+    _, history, _ = fit_lstm_models(spark, telemetry(spark, tables_dir), truth(spark, tables_dir), cfg=_lstm_config(max_epochs))
+    return history
+
+
+def predict_rul_stored_model(spark: SparkSession, tables_dir: str, max_epochs: int = 2) -> DataFrame:
+    """Train and store a network per dataset, load it back from the store and score every window."""
+    from fleetlife.models.lstm_spark import flat_windows, score_windows
+    from fleetlife.plans.training import fit_lstm_models, model_windows
+
+    cfg = _lstm_config(max_epochs)
+    tele, t = telemetry(spark, tables_dir), truth(spark, tables_dir)
+    _, _, store = fit_lstm_models(spark, tele, t, cfg=cfg)
+    weights = {ds: store.load(ds)["arrays"] for ds in TYPED_DATASETS}
+    windows, _ = model_windows(tele, t, new_work_dir(spark, "stored_model_windows"))
+    scored = score_windows(flat_windows(windows), weights, cfg.spec)
+    return scored.select("dataset", "split", "unit_id", "end_cycle", F.greatest(F.col("predicted"), F.lit(0.0)).alias("predicted_rul"))
