@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fleetlife import config
 from fleetlife.functions import clip
 from fleetlife.operators.sequence import CONTEXT, POS, chunk_window, with_lookback, with_positions
+from fleetlife.session import cut_lineage
 
 LAST_CYCLE = "last_cycle"
 
@@ -86,16 +87,21 @@ def rolling_features(telemetry: DataFrame, sensors=config.KEPT_SENSORS, width: i
     return add_rolling(with_positions(telemetry), sensors=sensors, width=width)
 
 
-def fit_minmax(train_features: DataFrame, features=config.FEATURES) -> DataFrame:
+def fit_minmax(features_df: DataFrame, features=config.FEATURES, train_only: bool = True) -> DataFrame:
     """Per-dataset minimum and maximum of each feature over train rows.
 
     One grouped aggregate by dataset, then one row per (dataset, feature) with
-    its position in the feature order.
+    its position in the feature order. Train rows are selected inside the
+    aggregates rather than by a filter, so the plan shares its input with the
+    scaled table and Spark reuses that input's shuffle.
     """
+    is_train = F.col("split") == "train"
     aggs = []
     for f in features:
-        aggs += [F.min(f).alias(f"{f}__min"), F.max(f).alias(f"{f}__max")]
-    wide = train_features.groupBy("dataset").agg(*aggs)
+        value = F.when(is_train, F.col(f)) if train_only else F.col(f)
+        aggs += [F.min(value).alias(f"{f}__min"), F.max(value).alias(f"{f}__max")]
+    aggs.append(F.count_if(is_train).alias("_train_rows") if train_only else F.count(F.lit(1)).alias("_train_rows"))
+    wide = features_df.groupBy("dataset").agg(*aggs).where(F.col("_train_rows") > 0)
     entries = F.array(
         *[
             F.struct(F.lit(f).alias("feature"), F.lit(i).alias("feature_index"), F.col(f"{f}__min").alias("data_min"), F.col(f"{f}__max").alias("data_max"))
@@ -141,6 +147,7 @@ def prepare_features(
     width: int = config.ROLL_WIDTH,
     sensors=config.KEPT_SENSORS,
     test_tail: int | None = None,
+    materialize: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Labelled, scaled features of every train and test row, and the fitted scaler.
 
@@ -152,6 +159,11 @@ def prepare_features(
     With `test_tail`, only each test unit's last `test_tail` rows are returned,
     and only the `test_tail + width - 1` raw rows they depend on are rolled:
     scoring needs no more than the final window.
+
+    With `materialize` (the default) the rolled rows are checkpointed to the
+    shared checkpoint folder before the scaler is fitted: fitting and scaling
+    both read them, so curation, positioning and rolling run once, and a lost
+    executor re-reads the checkpoint instead of recomputing the shuffles.
     """
     feats = config.feature_columns(sensors)
     base = drop_sensors(telemetry.select(*config.ROW_KEYS, *config.SETTINGS, *sensors))
@@ -161,7 +173,9 @@ def prepare_features(
         positioned = positioned.where(keep)
     labelled = positioned.withColumn("rul", F.when(F.col("split") == "train", rul_label(LAST_CYCLE, cap=cap)))
     rolled = add_rolling(labelled, sensors=sensors, width=width)
-    scaler = fit_minmax(rolled.where(F.col("split") == "train"), feats)
+    if materialize:
+        rolled = cut_lineage(rolled)
+    scaler = fit_minmax(rolled, feats)
     scaled = apply_minmax(rolled, scaler, feats)
     if test_tail is not None:
         scaled = scaled.where((F.col("split") != "test") | (F.col(POS) > F.col("n_rows") - test_tail))

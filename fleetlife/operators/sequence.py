@@ -58,11 +58,14 @@ def with_positions(
         buckets = [F.floor(F.col(order_cols[0]) / F.lit(bucket_cycles))]
     bcols = [f"_b{i}" for i in range(len(buckets))]
     b = df.withColumns(dict(zip(bcols, buckets)))
-    in_bucket = b.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys, *bcols).orderBy(*order_cols)))
-    aggs = [F.count(F.lit(1)).alias("_count")]
+    # Rank, count and extreme of each (group, bucket) come from one window, so
+    # the input is scanned once; the per-bucket table is then tiny.
+    part = Window.partitionBy(*keys, *bcols)
+    extra_cols = {"_count": F.count(F.lit(1)).over(part)}
     if last_as:
-        aggs.append(F.max(order_cols[0]).alias("_last"))
-    counts = b.groupBy(*keys, *bcols).agg(*aggs)
+        extra_cols["_last"] = F.max(order_cols[0]).over(part)
+    in_bucket = b.withColumn("_rank", F.row_number().over(part.orderBy(*order_cols))).withColumns(extra_cols)
+    counts = in_bucket.where(F.col("_rank") == 1).select(*keys, *bcols, *extra_cols.keys())
     group = Window.partitionBy(*keys) if keys else Window.partitionBy()
     extra = [F.max("_last").over(group).alias(last_as)] if last_as else []
     offsets = counts.select(
@@ -75,6 +78,7 @@ def with_positions(
         F.sum("_count").over(group).alias(N_ROWS),
         *extra,
     )
+    in_bucket = in_bucket.drop(*extra_cols.keys())
     out = in_bucket.join(offsets, keys + bcols)
     return out.withColumn(POS, (F.col("_offset") + F.col("_rank")).cast("bigint")).drop(*bcols, "_rank", "_offset")
 
