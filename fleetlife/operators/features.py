@@ -141,6 +141,24 @@ def apply_minmax(df: DataFrame, scaler: DataFrame, features=config.FEATURES, dat
     return joined.withColumns(scaled).drop(*helper)
 
 
+def fit_scaler(
+    telemetry: DataFrame,
+    width: int = config.ROLL_WIDTH,
+    sensors=config.KEPT_SENSORS,
+) -> DataFrame:
+    """The per-dataset min-max bounds of `prepare_features`, without the scaled table.
+
+    Only train rows are positioned and rolled (units never span splits, so
+    their rolling features are the same), and nothing is materialised: jobs
+    that only scale other data (uploads, arrivals, the model store) need no
+    more than this single aggregate.
+    """
+    feats = config.feature_columns(sensors)
+    train = telemetry.where(F.col("split") == "train").select(*config.ROW_KEYS, *config.SETTINGS, *sensors)
+    rolled = add_rolling(with_positions(train), sensors=sensors, width=width)
+    return fit_minmax(rolled, feats)
+
+
 def prepare_features(
     telemetry: DataFrame,
     cap: int = config.RUL_CAP,

@@ -23,12 +23,13 @@ from fleetlife.operators.sequence import CONTEXT, N_ROWS, POS, chunk_window, wit
 UNIT_ID_BUCKET = 1 << 16
 
 
-def training_windows(prepared: DataFrame, features=config.FEATURES, length: int = config.WINDOW_LENGTH) -> DataFrame:
+def training_windows(prepared: DataFrame, features=config.FEATURES, length: int = config.WINDOW_LENGTH, carry=()) -> DataFrame:
     """Every full run of `length` rows of each train unit, labelled with its last row's `rul`.
 
     A unit of n rows gives max(0, n - length + 1) windows; windows never span
     two units. Each window is `length` arrays of the features in order, NULL
-    kept. Expects `pos` from the prepared features.
+    kept. Expects `pos` from the prepared features. `carry` names columns
+    taken from the window's last row.
     """
     train = prepared.where(F.col("split") == "train")
     chunks = with_lookback(train, lookback=length - 1)
@@ -41,9 +42,29 @@ def training_windows(prepared: DataFrame, features=config.FEATURES, length: int
         F.col(config.ORDER_COL).alias("end_cycle"),
         "window",
         F.col("rul").cast("int").alias("rul"),
+        *carry,
     )
 
 
+def window_ends(prepared: DataFrame, length: int = config.WINDOW_LENGTH) -> DataFrame:
+    """Keys of the training windows without building them: (dataset, unit_id, end_cycle)
+    of every train row with at least `length - 1` rows before it in its unit."""
+    train = prepared.where((F.col("split") == "train") & (F.col(POS) >= length))
+    return train.select("dataset", "unit_id", F.col(config.ORDER_COL).alias("end_cycle"))
+
+
+def with_validation_flags(prepared: DataFrame, fraction: float = config.VALIDATION_FRACTION, length: int = config.WINDOW_LENGTH) -> DataFrame:
+    """Train rows of `prepared` with `is_validation` of the window ending at each row.
+
+    The flags come from `validation_split` over the window keys and are joined
+    to the feature rows, so `training_windows(..., carry=["is_validation"])`
+    labels windows without shuffling the 30-row windows themselves.
+    """
+    flags = validation_split(window_ends(prepared, length), fraction)
+    flags = flags.select("dataset", "unit_id", F.col("end_cycle").alias(config.ORDER_COL), "is_validation")
+    return prepared.where(F.col("split") == "train").join(flags, ["dataset", "unit_id", config.ORDER_COL], "left")
+
+
 def last_windows(
     prepared: DataFrame,
     features=config.FEATURES,

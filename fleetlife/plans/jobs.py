@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from fleetlife import config
 from fleetlife.models.reference import predict_reference
 from fleetlife.operators import evaluation, profiles
-from fleetlife.operators.features import add_rul, fit_minmax, prepare_features, rolling_features, unit_lifetimes
-from fleetlife.operators.windows import attach_truth, last_windows, training_windows, truth_alignment, validation_split
+from fleetlife.operators.features import add_rul, fit_scaler, prepare_features, rolling_features, unit_lifetimes
+from fleetlife.operators.windows import attach_truth, last_windows, training_windows, truth_alignment, validation_split, window_ends
 from fleetlife.plans import scoring
 from fleetlife.session import new_work_dir
 from fleetlife.sources import stores, tables, text, uploads
@@ -59,6 +59,10 @@ def _features(spark, tables_dir, **kw):
     return prepare_features(telemetry(spark, tables_dir), **kw)
 
 
+def _scaler(spark, tables_dir):
+    return fit_scaler(telemetry(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- ingestion and parsing
 
 
@@ -157,8 +161,7 @@ def rolling_sensor_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_minmax_scaler(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, scaler = _features(spark, tables_dir)
-    return scaler
+    return _scaler(spark, tables_dir)
 
 
 def prepare_features_job(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
@@ -199,7 +202,7 @@ def truth_alignment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validation_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     feats, _ = _features(spark, tables_dir)
-    return validation_split(training_windows(feats).select("dataset", "unit_id", "end_cycle"))
+    return validation_split(window_ends(feats))
 
 
 def _scoring_windows(spark, tables_dir):
@@ -232,9 +235,10 @@ def predict_rul_reference_model(spark: SparkSession, tables_dir: str) -> DataFra
 def score_test_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score each typed test unit's last window and label it; the labels report is exported."""
     feats, _ = _features(spark, tables_dir, test_tail=config.WINDOW_LENGTH)
-    out = scoring.score_units(feats, truth(spark, tables_dir))
+    path = new_work_dir(spark, "scored_test_units")
+    out = stores.write_and_read(scoring.score_units(feats, truth(spark, tables_dir)), f"{path}/scored")
     headers = dict(zip(["sample_index", "actual_rul", "predicted_rul", "status"], config.LABELS_HEADERS))
-    stores.write_report(out, new_work_dir(spark, "labels_report"), headers)
+    stores.write_report(out, f"{path}/labels_report", headers)
     return out
 
 
@@ -245,23 +249,24 @@ def score_test_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def transform_upload_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, scaler = _features(spark, tables_dir)
+    scaler = _scaler(spark, tables_dir)
     feats = scoring.upload_features(upload_lines(spark, tables_dir), upload_requests(spark, tables_dir), scaler)
     return feats.select("request_id", "model_dataset", "unit_id", "time_cycles", *config.FEATURES)
 
 
 def score_fleet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score each runnable request; error records and the fleet status table are written."""
-    _, scaler = _features(spark, tables_dir)
+    scaler = _scaler(spark, tables_dir)
     scored, errors = scoring.score_fleet(upload_lines(spark, tables_dir), upload_requests(spark, tables_dir), scaler)
     path = new_work_dir(spark, "fleet_status")
+    scored = stores.write_and_read(scored, f"{path}/scored")
     errors.write.mode("overwrite").parquet(f"{path}/errors")
     stores.write_report(scored, f"{path}/status", dict(zip(["unit_id", "predicted_rul", "status"], config.FLEET_STATUS_HEADERS)))
     return scored
 
 
 def upload_fleet_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, scaler = _features(spark, tables_dir)
+    scaler = _scaler(spark, tables_dir)
     scored, _ = scoring.score_fleet(upload_lines(spark, tables_dir), upload_requests(spark, tables_dir), scaler)
     return scoring.upload_fleet_summary(scored)
 
@@ -360,7 +365,7 @@ def score_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the upload lines through the arrival scorer with the typed datasets' scalers."""
     from fleetlife.streaming.arrivals import score_arrivals as run
 
-    _, scaler = _features(spark, tables_dir)
+    scaler = _scaler(spark, tables_dir)
     work = new_work_dir(spark, "arrivals")
     return run(spark, tables_dir, scaler, f"{work}/out", f"{work}/checkpoint", file_glob=f"{tables.UPLOAD_LINES}.parquet")
 
@@ -399,7 +404,7 @@ def model_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     from fleetlife.models.reference import SCALE
 
-    _, scaler = _features(spark, tables_dir)
+    scaler = _scaler(spark, tables_dir)
     store = stores.ModelStore(spark, new_work_dir(spark, "model_store"))
     store.save_scaler(scaler)
     weights = spark.createDataFrame(

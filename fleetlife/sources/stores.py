@@ -49,8 +49,22 @@ def read_windows(spark: SparkSession, path: str, dataset: str | None = None, spl
 
 
 def write_report(df: DataFrame, path: str, headers: dict[str, str]) -> None:
-    """Export a report table as CSV with the given header names (column -> header)."""
-    df.select(*[F.col(c).alias(h) for c, h in headers.items()]).coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    """Export a report table as CSV with the given header names (column -> header).
+
+    Every task writes its own part file with the header, so a report of many
+    units never funnels through one task; readers read the folder.
+    """
+    df.select(*[F.col(c).alias(h) for c, h in headers.items()]).write.mode("overwrite").option("header", True).csv(path)
+
+
+def write_and_read(df: DataFrame, path: str) -> DataFrame:
+    """Write `df` once as Parquet and return it read back.
+
+    Exports and the caller then share one computation, and the lineage is cut
+    at a folder every executor can read.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
 def read_labels_report(spark: SparkSession, path: str) -> DataFrame:
