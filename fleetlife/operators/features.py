@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlife import config
 from fleetlife.functions import clip
-from fleetlife.operators.sequence import CONTEXT, POS, chunk_window, with_lookback, with_positions
+from fleetlife.operators.sequence import CHUNK_ROWS, CONTEXT, POS, chunk_window, with_lookback, with_positions
 from fleetlife.session import cut_lineage
 
 LAST_CYCLE = "last_cycle"
@@ -64,6 +64,7 @@ def add_rolling(
     sensors=config.KEPT_SENSORS,
     width: int = config.ROLL_WIDTH,
     unit_keys=config.UNIT_KEYS,
+    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """Trailing `width`-row mean and sample std of each sensor within its unit.
 
@@ -73,7 +74,7 @@ def add_rolling(
     Expects `pos` from `with_positions`; adds the columns in
     `config.rolling_columns(sensors)` order.
     """
-    chunks = with_lookback(df, lookback=width - 1)
+    chunks = with_lookback(df, lookback=width - 1, chunk_rows=chunk_rows)
     frame = chunk_window(unit_keys).rowsBetween(-(width - 1), 0)
     rolled = {}
     for s in sensors:

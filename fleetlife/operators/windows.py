@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife import config
-from fleetlife.operators.sequence import CONTEXT, N_ROWS, POS, chunk_window, with_lookback, with_positions
+from fleetlife.operators.sequence import CHUNK_ROWS, CONTEXT, N_ROWS, POS, chunk_window, with_lookback, with_positions
 
 UNIT_ID_BUCKET = 1 << 16
 
 
-def training_windows(prepared: DataFrame, features=config.FEATURES, length: int = config.WINDOW_LENGTH, carry=()) -> DataFrame:
+def training_windows(
+    prepared: DataFrame, features=config.FEATURES, length: int = config.WINDOW_LENGTH, carry=(), chunk_rows: int = CHUNK_ROWS
+) -> DataFrame:
     """Every full run of `length` rows of each train unit, labelled with its last row's `rul`.
 
     A unit of n rows gives max(0, n - length + 1) windows; windows never span
@@ -32,7 +34,7 @@ def training_windows(prepared: DataFrame, features=config.FEATURES, length: int
     taken from the window's last row.
     """
     train = prepared.where(F.col("split") == "train")
-    chunks = with_lookback(train, lookback=length - 1)
+    chunks = with_lookback(train, lookback=length - 1, chunk_rows=chunk_rows)
     frame = chunk_window().rowsBetween(-(length - 1), 0)
     windows = chunks.withColumn("window", F.collect_list(F.array(*features)).over(frame))
     return windows.where(~F.col(CONTEXT) & (F.col(POS) >= length)).select(
