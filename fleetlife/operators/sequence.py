@@ -79,7 +79,13 @@ def with_positions(
         *extra,
     )
     in_bucket = in_bucket.drop(*extra_cols.keys())
-    out = in_bucket.join(offsets, keys + bcols)
+    # A sort-merge join on (group, bucket): the ranked rows are already
+    # partitioned and sorted that way by their window, so only the small
+    # offsets table moves. Left to itself, adaptive execution may broadcast
+    # the ranked rows instead and run everything after on the offsets' few
+    # partitions; the offsets grow with the number of units, so they are not
+    # broadcast either.
+    out = in_bucket.hint("merge").join(offsets, keys + bcols)
     return out.withColumn(POS, (F.col("_offset") + F.col("_rank")).cast("bigint")).drop(*bcols, "_rank", "_offset")
 
 

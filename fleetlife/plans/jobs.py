@@ -415,9 +415,9 @@ def model_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.scaler(TYPED_DATASETS)
 
 
-# Epoch limit of the registered network jobs: early stopping still applies
-# below it; raise it to 100 for a full training run.
-NETWORK_MAX_EPOCHS = 8
+# Epoch limit of network training; early stopping (15 epochs without a lower
+# validation loss) usually ends it sooner.
+NETWORK_MAX_EPOCHS = 100
 
 
 def _lstm_config(max_epochs: int):
