@@ -158,9 +158,12 @@ class CuratedTable:
                 merged = curate(self._read_paths(old_paths).unionByName(merged))
             new_version = version + 1
             target = f"{self.root}/data/version={new_version}"
+            # Rebalance rather than repartition: rows still cluster by storage
+            # bucket, but adaptive execution splits a large bucket over several
+            # write tasks and merges small ones, so no task writes a whole bucket.
             (
                 merged.withColumn("bucket", key_bucket(self.buckets, self.bucket_cycles))
-                .repartition("dataset", "split", "bucket")
+                .hint("rebalance", "dataset", "split", "bucket")
                 .write.mode("overwrite")
                 .partitionBy("dataset", "split", "bucket")
                 .parquet(target)
