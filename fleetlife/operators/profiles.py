@@ -111,3 +111,27 @@ def fleet_summary(telemetry: DataFrame, catalogue: DataFrame) -> DataFrame:
     return out.select(
         *DS, "operating_conditions", "fault_modes", "rows", "units", "min_life", "max_life", "mean_life", F.lit(len(config.TELEMETRY_COLUMNS)).alias("n_columns")
     )
+
+
+def filter_fleet(df: DataFrame, dataset: str | None = None, unit_id: int | None = None, status: str | None = None) -> DataFrame:
+    """Rows of one dataset, one unit's history or one health status; unset arguments do not filter.
+
+    Equality predicates on plain columns, so they reach the Parquet scan.
+    """
+    for name, value in (("dataset", dataset), ("unit_id", unit_id), ("status", status)):
+        if value is not None:
+            df = df.where(F.col(name) == F.lit(value))
+    return df
+
+
+def first_samples(df: DataFrame, n: int, offset: int = 0, order=("sample_index",), group=("run_id",)) -> DataFrame:
+    """Rows at positions offset+1 .. offset+n of each group in `order`, with `position`.
+
+    A rank filter over a partitioned window, which Spark limits per partition
+    before the shuffle, so each task keeps at most offset+n rows per group.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(*group).orderBy(*order)
+    ranked = df.withColumn("position", F.row_number().over(w).cast("bigint"))
+    return ranked.where((F.col("position") > offset) & (F.col("position") <= offset + n))

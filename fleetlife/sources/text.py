@@ -102,3 +102,20 @@ def parse_rul_truth(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     truth = ranked.select("dataset", (F.col(POS) - 1).alias("sample_index"), "rul", "file_name", "line_no")
     quarantine = d.where(F.col("rul").isNull()).select("file_name", "line_no", "line", F.lit("not an integer").alias("reason"))
     return truth, quarantine
+
+
+def read_telemetry(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Typed telemetry and quarantined lines of raw `train_FD00N.txt` / `test_FD00N.txt` files.
+
+    `path` is a file, folder or glob; dataset and split come from each file
+    name. Returns `(rows, quarantine)` as `parse_cycle_text`.
+    """
+    return parse_cycle_text(read_text_lines(spark, path))
+
+
+def read_rul_truth(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """True remaining life of raw `RUL_FD00N.txt` files, numbered by position.
+
+    Returns `(truth, quarantine)` as `parse_rul_truth`.
+    """
+    return parse_rul_truth(read_text_lines(spark, path))

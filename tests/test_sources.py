@@ -122,3 +122,47 @@ def test_request_outcomes_in_order(spark):
         4: ("FD002", "invalid_file"),
         5: (None, "unknown_dataset"),
     }
+
+
+def _write(folder, name, lines, ending="\n"):
+    path = folder / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(ending.join(lines) + ending)
+    return path
+
+
+def _sorted(df):
+    return sorted(tuple(r) for r in df.drop("file_name").collect())
+
+
+def test_raw_files_read_like_their_lines(spark, tmp_path):
+    # Made-up raw files: telemetry text with a doubled space and a short line,
+    # a truth list with a mistyped value, and an upload CSV in long names.
+    tele = [_cycle_line(1, 1), _cycle_line(1, 2, sep="  "), " ".join(_cycle_line(1, 3).split()[:20])]
+    _write(tmp_path / "text", "train_FD005.txt", tele)
+    rows, quarantine = text.read_telemetry(spark, str(tmp_path / "text"))
+    lines = spark.createDataFrame([("x/train_FD005.txt", i + 1, line) for i, line in enumerate(tele)], LINES)
+    want_rows, want_bad = text.parse_cycle_text(lines)
+    assert _sorted(rows) == _sorted(want_rows) and quarantine.count() == want_bad.count() == 1
+
+    _write(tmp_path / "truth", "RUL_FD005.txt", ["12", " 7", "1x"], ending="\r\n")
+    truth, bad = text.read_rul_truth(spark, str(tmp_path / "truth"))
+    assert sorted((r.sample_index, r.rul) for r in truth.collect()) == [(0, 12), (1, 7), (2, None)]
+    assert bad.count() == 1
+
+    long_cols = [config.LONG_NAMES[c] for c in config.TELEMETRY_COLUMNS]
+    _write(tmp_path / "csv", "fleet.csv", [",".join(long_cols), ",".join(_values(3, 1)), ",".join(_values(3, 2))])
+    typed = uploads.read_telemetry_csv(spark, str(tmp_path / "csv")).orderBy("line_no").collect()
+    assert [(r.line_no, r.unit_id, r.time_cycles, r.s_21) for r in typed] == [(2, 3, 1, 24.0), (3, 3, 2, 24.0)]
+
+
+def test_filter_fleet_and_first_samples(spark):
+    from fleetlife.operators.profiles import filter_fleet, first_samples
+
+    # Made-up scored samples of two runs.
+    rows = [("a", "FD001", i, "CRITICAL" if i % 3 == 0 else "NORMAL") for i in range(7)] + [("b", "FD002", i, "WARNING") for i in range(3)]
+    df = spark.createDataFrame(rows, "run_id string, dataset string, sample_index long, status string")
+    assert filter_fleet(df, dataset="FD001", status="CRITICAL").count() == 3
+    assert filter_fleet(df).count() == 10
+    got = sorted((r.run_id, r.position, r.sample_index) for r in first_samples(df, 2, offset=1).collect())
+    assert got == [("a", 2, 1), ("a", 3, 2), ("b", 2, 1), ("b", 3, 2)]
