@@ -199,3 +199,26 @@ def prepare_features(
     if test_tail is not None:
         scaled = scaled.where((F.col("split") != "test") | (F.col(POS) > F.col("n_rows") - test_tail))
     return scaled.select(*config.ROW_KEYS, "rul", *feats, POS, "n_rows"), scaler
+
+
+def tail_features(
+    telemetry: DataFrame,
+    scaler: DataFrame,
+    tail: int = config.WINDOW_LENGTH,
+    split: str = "test",
+    width: int = config.ROLL_WIDTH,
+    sensors=config.KEPT_SENSORS,
+) -> DataFrame:
+    """Scaled features of each unit's last `tail` rows of one split, for scoring.
+
+    Only the `tail + width - 1` raw rows those features depend on are rolled,
+    and they are scaled with `scaler` (from `fit_scaler`), so scoring reads
+    the split once and materialises nothing. Same columns as
+    `prepare_features`, with `rul` NULL.
+    """
+    feats = config.feature_columns(sensors)
+    base = telemetry.where(F.col("split") == split).select(*config.ROW_KEYS, *config.SETTINGS, *sensors)
+    positioned = with_positions(base).where(F.col(POS) > F.col("n_rows") - (tail + width - 1))
+    rolled = add_rolling(positioned, sensors=sensors, width=width).where(F.col(POS) > F.col("n_rows") - tail)
+    scaled = apply_minmax(rolled, scaler, feats)
+    return scaled.select(*config.ROW_KEYS, F.lit(None).cast("int").alias("rul"), *feats, POS, "n_rows")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetlife import config
 from fleetlife.models.reference import predict_reference
 from fleetlife.operators import evaluation, profiles
-from fleetlife.operators.features import add_rul, fit_scaler, prepare_features, rolling_features, unit_lifetimes
+from fleetlife.operators.features import add_rul, fit_scaler, prepare_features, rolling_features, tail_features, unit_lifetimes
 from fleetlife.operators.windows import attach_truth, last_windows, training_windows, truth_alignment, validation_split, window_ends
 from fleetlife.plans import scoring
 from fleetlife.session import new_work_dir
@@ -179,7 +179,8 @@ def training_windows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def last_windows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    feats, _ = _features(spark, tables_dir, test_tail=config.WINDOW_LENGTH)
+    tele = telemetry(spark, tables_dir)
+    feats = tail_features(tele, fit_scaler(tele), tail=config.WINDOW_LENGTH)
     return last_windows(feats).select("dataset", "unit_id", "end_cycle", "n_real", "window")
 
 
@@ -234,7 +235,8 @@ def predict_rul_reference_model(spark: SparkSession, tables_dir: str) -> DataFra
 
 def score_test_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score each typed test unit's last window and label it; the labels report is exported."""
-    feats, _ = _features(spark, tables_dir, test_tail=config.WINDOW_LENGTH)
+    tele = telemetry(spark, tables_dir)
+    feats = tail_features(tele, fit_scaler(tele), tail=config.WINDOW_LENGTH)
     path = new_work_dir(spark, "scored_test_units")
     out = stores.write_and_read(scoring.score_units(feats, truth(spark, tables_dir)), f"{path}/scored")
     headers = dict(zip(["sample_index", "actual_rul", "predicted_rul", "status"], config.LABELS_HEADERS))
@@ -244,7 +246,8 @@ def score_test_units(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_test_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As `score_test_units`, for the archived text datasets with their own bounds."""
-    feats, _ = prepare_features(text_telemetry(spark, tables_dir), test_tail=config.WINDOW_LENGTH)
+    tele = text_telemetry(spark, tables_dir)
+    feats = tail_features(tele, fit_scaler(tele), tail=config.WINDOW_LENGTH)
     return scoring.score_units(feats, truth(spark, tables_dir))
 
 
