@@ -28,3 +28,40 @@ def test_test_tails_equal_full_preparation(spark, small_dir):
     got = tail_features(tele, scaler, tail=tail)
     assert _rows(got, cols) == _rows(want, cols)
     assert got.where(F.col("rul").isNotNull()).count() == 0
+
+
+def test_long_engine_with_tiny_chunks_equals_default(spark, small_dir):
+    from fleetlife.operators.features import add_rolling
+    from fleetlife.operators.sequence import with_positions
+
+    tele = jobs.telemetry(spark, small_dir).where((F.col("dataset") == "FD004") & (F.col("split") == "train"))
+    base = tele.select(*config.ROW_KEYS, *config.KEPT_SENSORS)
+    cols = list(config.ROW_KEYS) + list(config.rolling_columns())
+    tiny = add_rolling(with_positions(base, bucket_cycles=16), chunk_rows=32)
+    default = add_rolling(with_positions(base))
+    assert tiny.where(F.col("pos") > 64).count() > 0
+    assert _rows(tiny, cols) == _rows(default, cols)
+
+
+def test_scaled_train_values_lie_in_unit_interval(spark, small_dir):
+    feats, _ = prepare_features(jobs.telemetry(spark, small_dir))
+    train = feats.where(F.col("split") == "train")
+    bounds = train.agg(*[F.min(f).alias(f"lo_{i}") for i, f in enumerate(config.FEATURES)], *[F.max(f).alias(f"hi_{i}") for i, f in enumerate(config.FEATURES)]).first()
+    for i in range(len(config.FEATURES)):
+        assert bounds[f"lo_{i}"] >= -1e-12 and bounds[f"hi_{i}"] <= 1 + 1e-12
+
+
+def test_last_window_of_a_long_unit_equals_its_last_training_window(spark, small_dir):
+    from fleetlife.operators.windows import last_windows, training_windows
+
+    feats, _ = prepare_features(jobs.telemetry(spark, small_dir))
+    last = {(r.dataset, r.unit_id): (r.end_cycle, r.window) for r in last_windows(feats, split="train").collect()}
+    ends = {k: v[0] for k, v in last.items()}
+    train = training_windows(feats).collect()
+    matched = 0
+    for r in train:
+        key = (r.dataset, r.unit_id)
+        if ends.get(key) == r.end_cycle:
+            assert r.window == last[key][1]
+            matched += 1
+    assert matched == len(last)
