@@ -81,7 +81,12 @@ def drop_null_columns(deliveries: DataFrame, how: str = "any", columns=config.TE
 
 
 def approx_units_per_dataset(deliveries: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact rows and a HyperLogLog++ estimate of distinct units per dataset and split."""
+    """Exact rows and a HyperLogLog++ estimate of distinct units per dataset and split.
+
+    The sketch merges map-side, so no task sees all unit ids. `rsd` is the
+    standard deviation of its relative error: at 0.01 a 5% error bound lies
+    five deviations out.
+    """
     return deliveries.groupBy(*DS).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.approx_count_distinct("unit_id", rsd).cast("bigint").alias("approx_units"),

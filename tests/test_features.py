@@ -65,3 +65,14 @@ def test_last_window_of_a_long_unit_equals_its_last_training_window(spark, small
             assert r.window == last[key][1]
             matched += 1
     assert matched == len(last)
+
+
+def test_approx_units_within_five_percent(spark, mid_dir):
+    from fleetlife.operators.profiles import approx_units_per_dataset
+    from fleetlife.sources import tables
+
+    deliveries = tables.load(spark, mid_dir, tables.ENGINE_CYCLES)
+    exact = {(r.dataset, r.split): (r.rows, r.units) for r in deliveries.groupBy("dataset", "split").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("unit_id").alias("units")).collect()}
+    for r in approx_units_per_dataset(deliveries).collect():
+        rows, units = exact[(r.dataset, r.split)]
+        assert r.rows == rows and abs(r.approx_units - units) <= 0.05 * units
