@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlife.llm import decontamination, language_id, mixing, quality, toxicity, url_filter
+from fleetlife.llm import decontamination, language_id, mixing, near_dedup, quality, toxicity, url_filter
 from fleetlife.sources.tables import load
 
 URL_RULES = (
@@ -68,3 +68,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "leaks.n_words", "leaks.n_hit", F.size("leaks.items").cast("bigint").alias("n_items"),
         F.sha2(F.concat_ws(",", "leaks.items"), 256).alias("items_sha256"), "leaks.contaminated",
     )
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are near copies of each other, and which one of each group stays."""
+    return near_dedup.group_near_duplicates(load(spark, tables_dir, "documents").select("doc_id", "text"))
