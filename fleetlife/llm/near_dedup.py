@@ -3,14 +3,13 @@
 Two random permutations replace the hundreds of a usual MinHash: the first
 scatters a document's shingles, the second, shifted circularly by one place
 each time, gives every coordinate of the signature. Documents that agree in a
-band of coordinates are candidates; the exact Jaccard similarity of their full
+band of coordinates share a bucket; the exact Jaccard similarity of their full
 shingle sets decides.
 
 Equal shingle sets are one class from the start, so copies cost nothing later.
-A bucket of n documents is never expanded into its n * n pairs. First each
-bucket proposes a forest: every document with the one before it that is most
-like it by signature. Where all members are then connected the bucket is done.
-The pairs that could still join different components are checked one by one.
+A bucket of n documents is not expanded into its n * n pairs: it is compared
+where its sets lie, and returns one link for each two groups that meet, at most
+n - 1 in all. Large buckets are cut into blocks that are compared two by two.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.llm.components import connected_components
+from fleetlife.llm.repeats import deal_into_blocks, probably_among, whole_groups
 from fleetlife.llm.shingles import shingle_hashes
 from fleetlife.llm.textops import mix64
 from fleetlife.session import cut_lineage, new_work_dir
@@ -34,11 +34,6 @@ SIMILARITY = 0.75
 # A pair with a similarity of 0.75 shares a band with a chance of 1 - 2e-5.
 BANDS, ROWS = 40, 5
 UNIVERSE_BITS = 20
-# Signatures agree in a share of their coordinates that lies this far below
-# the similarity once in a million pairs.
-SLACK = 0.15
-# Members of a bucket that are compared in one group; larger buckets are cut into blocks.
-BLOCK = 2_000
 
 
 @lru_cache(maxsize=1)
@@ -64,96 +59,51 @@ def band_keys(values: np.ndarray) -> np.ndarray:
 
 
 def sign(texts: pd.Series) -> pd.DataFrame:
-    """Size and digest of each text's shingle set, its band keys and one byte per signature coordinate."""
+    """Size and digest of each text's shingle set, and its band keys."""
     rows = []
-    for text in texts:
-        shingles = shingle_hashes(text)
-        if len(shingles):
-            values = signature(shingles)
-            rows.append((len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), band_keys(values), values.astype(np.uint8).tobytes()))
-        else:
-            rows.append((0, None, None, None))
-    return pd.DataFrame(rows, columns=["n", "digest", "bands", "bytes"])
+    for shingles in map(shingle_hashes, texts):
+        known = len(shingles) > 0
+        rows.append((len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()) if known else None, band_keys(signature(shingles)) if known else None))
+    return pd.DataFrame(rows, columns=["n", "digest", "bands"])
 
 
-def agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Estimated similarity of signatures given as bytes, of which one in 256 agrees by chance."""
-    return ((a == b).mean(axis=-1) * 256 - 1) / 255
+def shingle_sets(texts: pd.Series) -> pd.Series:
+    return pd.Series([shingle_hashes(t).tobytes() for t in texts])
 
 
-def propose(members: pd.DataFrame, similarity: float, forest: bool) -> Iterator[tuple[int, int]]:
-    """Pairs of a bucket's members, by id, that lie in different components and may be similar enough.
+def links(ids: np.ndarray, blocks: np.ndarray, sets: list[np.ndarray], similarity: float) -> Iterator[tuple[int, int]]:
+    """Links that connect whatever members of a bucket are similar enough, directly or through others.
 
-    A forest has the likeliest earlier partner of each member only.
+    Members of the same block (where there are two) meet in a group of their own.
     """
-    order = np.argsort(members["id"].to_numpy(), kind="stable")
-    ids, sizes, components, left, right = (members[c].to_numpy()[order] for c in ("id", "n", "component", "left", "right"))
-    values = np.frombuffer(b"".join(members["bytes"].to_numpy()[order]), np.uint8).reshape(len(ids), -1)
+    sizes = np.array([len(s) for s in sets])
+    starts = np.append(0, np.cumsum(sizes)[:-1])
+    _, values = np.unique(np.concatenate(sets), return_inverse=True)
+    own, group = np.zeros(values.max() + 1, bool), np.arange(len(ids))
+    apart = blocks.min() != blocks.max()
     for i in range(1, len(ids)):
-        near = (components[:i] != components[i]) & (np.minimum(sizes[:i], sizes[i]) >= similarity * np.maximum(sizes[:i], sizes[i]))
-        near &= (left[:i] & right[i]) | (right[:i] & left[i])
-        found = np.flatnonzero(near)
-        likeness = agreement(values[found], values[i])
-        found, likeness = found[likeness >= similarity - SLACK], likeness[likeness >= similarity - SLACK]
-        if forest:
-            found = found[np.argmax(likeness) :][:1] if len(found) else found
-        for j in found:
-            yield int(ids[j]), int(ids[i])
-
-
-def candidates(buckets: DataFrame, similarity: float, forest: bool) -> DataFrame:
-    """Distinct pairs (a, b) from the buckets whose members are not all connected yet.
-
-    `buckets` has key, id, component, n and bytes. A bucket with more than BLOCK
-    members is dealt by id into blocks, and every two blocks meet in a group of
-    their own, so no group has more than about 2 * BLOCK members.
-    """
-    sizes = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    blocks = F.ceil(F.col("members") / F.lit(BLOCK)).cast("int")
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    # Block i meets block j in the group (smaller, larger) of both.
-    meetings = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least("own", other).alias("i"), F.greatest("own", other).alias("j")))
-    dealt = buckets.join(sizes.select("key", blocks.alias("blocks")), "key").withColumn("own", own).withColumn("group", F.explode(meetings))
-    dealt = dealt.select("key", "group.i", "group.j", "id", "component", "n", "bytes", (F.col("own") == F.col("group.i")).alias("left"), (F.col("own") == F.col("group.j")).alias("right"))
-    grouped = dealt.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
-
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        mine = values[starts[i] : starts[i] + sizes[i]]
+        own[mine] = True
+        shared = np.add.reduceat(own[values[: starts[i]]], starts[:i], dtype=np.int64)
+        own[mine] = False
+        similar = (shared >= similarity * (sizes[:i] + sizes[i] - shared)) & ~(apart & (blocks[:i] == blocks[i]))
+        for other in np.unique(group[:i][similar]):
+            if other != group[i]:
+                yield int(ids[i]), int(ids[:i][similar & (group[:i] == other)][0])
+                group[group == other] = group[i]
+
+
+def linked_members(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) between the members of each bucket; `buckets` has key and id, `sets` id and shingles."""
+    grouped = deal_into_blocks(buckets).join(sets, "id").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "id")
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in whole_groups(batches, ["key", "i", "j"]):
-            if found := set(propose(group, similarity, forest)):
-                yield pd.DataFrame(list(found), columns=["a", "b"])
-
-    return grouped.mapInPandas(pairs, "a long, b long").distinct()
-
-
-def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
-    """The groups of rows with equal keys from batches that are sorted by them."""
-    held: list[pd.DataFrame] = []
-    for batch in batches:
-        values = batch[keys].to_numpy()
-        cuts = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
-        for start, end in zip([0, *cuts], [*cuts, len(batch)]):
-            part = batch.iloc[start:end]
-            if held and (held[-1][keys].iloc[-1] != part[keys].iloc[0]).any():
-                yield pd.concat(held) if len(held) > 1 else held[0]
-                held = []
-            held.append(part)
-    if held:
-        yield pd.concat(held)
+            found = list(links(group["id"].to_numpy(), group["own"].to_numpy(), [np.frombuffer(s, np.uint64) for s in group["shingles"]], similarity))
+            if found:
+                yield pd.DataFrame(found, columns=["a", "b"])
 
-
-def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose full shingle sets have at least this Jaccard similarity."""
-    a, b = (sets.select(F.col("id").alias(side), F.col("shingles").alias(f"{side}_set")) for side in "ab")
-    shared = F.size(F.array_intersect("a_set", "b_set"))
-    joined = pairs.join(b, "b").join(a, "a").withColumn("shared", shared)
-    return joined.where(F.col("shared") >= similarity * (F.size("a_set") + F.size("b_set") - F.col("shared"))).select("a", "b")
-
-
-def label_components(members: DataFrame, links: DataFrame | None) -> DataFrame:
-    """Add `component` to rows with an id; without links each id is its own component."""
-    if links is None:
-        return members.withColumn("component", F.col("id"))
-    return members.join(connected_components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    return grouped.mapInPandas(compare, "a long, b long").distinct()
 
 
 def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -168,12 +118,12 @@ def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     is returned. Other columns are not read.
     """
     spark = docs.sparkSession
-    signed = docs.select("doc_id", F.pandas_udf(sign, "n long, digest binary, bands array<long>, bytes binary")("text").alias("s"))
-    signed = write_and_read(signed.select("doc_id", "s.*"), new_work_dir(spark, "signatures"))
+    signed = write_and_read(docs.select("doc_id", F.pandas_udf(sign, "n long, digest binary, bands array<long>")("text").alias("s")).select("doc_id", "s.*"), new_work_dir(spark, "signatures"))
     named = signed.where("doc_id is not null and n > 0")
+    # One document of each class of equal sets goes on, with its bands.
     classes = named.groupBy("digest").agg(F.min("doc_id").alias("id"))
-    members = write_and_read(named.select("doc_id", "digest").join(classes, "digest").select("doc_id", "id").distinct(), new_work_dir(spark, "classes"))
-    heads = named.join(members.where("doc_id = id").select("doc_id").distinct(), "doc_id")
+    copies = cut_lineage(named.select("doc_id", "digest").join(classes, "digest").where("doc_id > id").select(F.col("doc_id").alias("a"), F.col("id").alias("b")))
+    heads = named.select("doc_id", "bands").join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")
 
     # Buckets with the same members are the same bucket: a sum of hashed ids tells.
     banded = heads.select(F.col("doc_id").alias("id"), F.explode("bands").alias("key"))
@@ -181,23 +131,12 @@ def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     live = banded.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), mark).where("low < high")
     live = live.groupBy("low", "high", "mark").agg(F.min("key").alias("key")).select("key")
     buckets = write_and_read(banded.join(live, "key").distinct(), new_work_dir(spark, "buckets"))
-    rows = heads.select(F.col("doc_id").alias("id"), "n", "bytes").join(buckets.select("id").distinct(), "id")
-    rows = write_and_read(rows, new_work_dir(spark, "bucket-members"))
-
-    @F.pandas_udf("array<long>")
-    def shingle_sets(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_hashes(t).view(np.int64) for t in texts])
-
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(rows.select("id", "n"), "id")
-    sets = write_and_read(texts.select("id", shingle_sets("text").alias("shingles")), new_work_dir(spark, "shingle-sets"))
-
-    links = members.where("doc_id > id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
-    near = None
-    for forest in (True, False):
-        known = label_components(rows, near)
-        found = cut_lineage(similar_pairs(candidates(buckets.join(known, "id"), similarity, forest), sets, similarity))
-        near = found if near is None else near.union(found)
-    components = cut_lineage(connected_components(links.union(near)))
+    members = buckets.select("id").distinct()
+    texts = docs.select(F.col("doc_id").alias("id"), "text").where("id is not null").where(probably_among("id", members))
+    sets = write_and_read(texts.join(members, "id").select("id", F.pandas_udf(shingle_sets, "binary")("text").alias("shingles")), new_work_dir(spark, "shingle-sets"))
+
+    near = linked_members(buckets, sets, similarity)
+    components = cut_lineage(connected_components(copies.union(near)))
     out = signed.select("doc_id", F.col("n").alias("n_shingles")).join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     component = F.coalesce("component", "doc_id")
     return out.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
