@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlife.llm import decontamination, language_id, mixing, near_dedup, quality, toxicity, url_filter
+from fleetlife.llm import decontamination, edited_texts, fingerprints, language_id, line_dedup, mixing, near_dedup, quality, substring_dedup, toxicity, url_filter
+from fleetlife.llm.textops import doc_order
+from fleetlife.session import cut_lineage, new_work_dir
+from fleetlife.sources.stores import write_and_read
 from fleetlife.sources.tables import load
 
 URL_RULES = (
@@ -73,3 +76,36 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are near copies of each other, and which one of each group stays."""
     return near_dedup.group_near_duplicates(load(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def unrepeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one has, and which documents keep them."""
+    docs = load(spark, tables_dir, "documents").select("doc_id", "text")
+    return substring_dedup.remove_repeated_passages(docs).select("doc_id", "text", "repeats.*")
+
+
+def unrepeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier one has, up to two edits."""
+    docs = load(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(docs).select("doc_id", "text", "lines.*")
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike they and the next document's are."""
+    docs = load(spark, tables_dir, "documents").select("doc_id", doc_order().alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
+    following = cut_lineage(edited_texts.next_documents(docs.select("doc", F.length("text").alias("n_chars"))))
+    edited = edited_texts.with_edited_text(docs.select("doc", "text"), following)
+    both = edited.select("doc", F.posexplode(F.array("text", "edited")).alias("copy", "text"))
+    drawn = fingerprints.fingerprint_texts(both, ["doc", "copy"])
+    sides = write_and_read(
+        drawn.groupBy("doc").agg(F.max(F.when(F.col("copy") == 0, F.col("samples"))).alias("own"), F.max(F.when(F.col("copy") == 1, F.col("samples"))).alias("changed")),
+        new_work_dir(spark, "fingerprints"),
+    )
+    digests = edited.select("doc", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
+    others = following.select("doc", F.col("next")).join(sides.select(F.col("doc").alias("next"), F.col("own").alias("other")), "next", "left").drop("next")
+    joined = digests.join(sides, "doc", "left").join(others, "doc", "left")
+    return joined.select(
+        F.when(F.col("doc") < 2**63 - 1, F.col("doc")).alias("doc_id"), "n_chars", "edited_sha256",
+        fingerprints.as_text(F.col("own")).alias("fingerprint"), fingerprints.as_text(F.col("changed")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("own"), F.col("changed")).alias("near_edited"), fingerprints.likeness(F.col("own"), F.col("other")).alias("near_next"),
+    )
