@@ -10,15 +10,18 @@ a bit-parallel edit distance that computes nothing but a band of the matrix.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlife.llm.repeats import deal_into_blocks, probably_among, whole_groups
-from fleetlife.llm.textops import doc_order
+from fleetlife.llm.repeats import deal_into_blocks, hashed_bitmap, in_bitmap, whole_groups
+from fleetlife.llm.shingles import running_sums, runs_between
+from fleetlife.llm.textops import doc_order, mix64, slices
 from fleetlife.session import new_work_dir
 from fleetlife.sources.stores import write_and_read
 
@@ -104,34 +107,61 @@ def covered(lines: list[str], blocks: np.ndarray, edits: int) -> Iterator[int]:
             yield i
 
 
-def near_earlier_lines(docs: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
-    """The hashes (id) of lines that are near a line which occurs first in an earlier place; `firsts` has hash and first."""
+@lru_cache(maxsize=4096)
+def lookup_table(length: int, edits: int) -> np.ndarray:
+    return np.array(lookup_plan(length, edits), np.int64).T
 
-    @F.pandas_udf("array<struct<key:bigint,id:bigint>>")
-    def lookups(texts: pd.Series) -> pd.Series:
-        plans, rows = {}, []
-        for text in texts:
-            row = []
-            for line in set(long_lines(text)):
-                if len(line) not in plans:
-                    plans[len(line)] = lookup_plan(len(line), edits)
-                own = line_hash(line)
-                row += [{"key": xxhash.xxh3_64_intdigest(line[a:b].encode("utf-8", "replace"), salt) - 2**63, "id": own} for a, b, salt in plans[len(line)]]
-            rows.append(row)
-        return pd.Series(rows)
-
-    spark, same_key = docs.sparkSession, Window.partitionBy("key")
-    keys = docs.select(F.explode(lookups("text")).alias("k")).select("k.*")
-    shared = keys.withColumn("low", F.min("id").over(same_key)).withColumn("high", F.max("id").over(same_key)).where("low < high")
-    shared = write_and_read(shared.select("key", "id").distinct(), new_work_dir(spark, "shared-segments"))
-    ids = shared.select("id").distinct()
 
-    @F.pandas_udf("array<struct<id:bigint,line:string>>")
-    def lines(texts: pd.Series) -> pd.Series:
-        return pd.Series([[{"id": line_hash(line), "line": line} for line in set(long_lines(t))] for t in texts])
+def lookup_keys(lines: list[str], edits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed substrings under which the lines are looked up, and the line of each."""
+    tables = [lookup_table(len(line), edits) for line in lines]
+    counts = np.array([t.shape[1] for t in tables])
+    offsets = np.repeat(np.cumsum([0, *map(len, lines[:-1])]), counts)
+    starts, ends, salts = np.concatenate(tables, axis=1)
+    codes = np.frombuffer("".join(lines).encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
+    found = runs_between(running_sums(mix64(codes + np.uint64(1))), starts + offsets, ends + offsets)
+    return mix64(found + salts.astype(np.uint64)).view(np.int64), np.repeat(np.arange(len(lines)), counts)
+
+
+def looked_up(docs: DataFrame, edits: int, wanted: Broadcast | None = None) -> DataFrame:
+    """Every (key, id) under which a long line of the documents is looked up; only keys in the bitmap `wanted`, if given."""
+
+    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = batch["text"].fillna("").tolist()
+            for part in slices(texts, 500_000):
+                if lines := list({line for text in texts[part] for line in long_lines(text)}):
+                    key, line = lookup_keys(lines, edits)
+                    if wanted is not None:
+                        chosen = in_bitmap(wanted.value, key)
+                        key, line = key[chosen], line[chosen]
+                    yield pd.DataFrame({"key": key, "id": np.array([line_hash(t) for t in lines], np.int64)[line]})
 
-    texts = docs.select(F.explode(lines("text")).alias("l")).select("l.*").where(probably_among("id", ids))
-    texts = texts.join(ids, "id").dropDuplicates(["id"]).join(firsts.withColumnRenamed("hash", "id"), "id")
+    return docs.select("text").mapInPandas(keys, "key long, id long")
+
+
+def near_earlier_lines(docs: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
+    """The hashes (id) of lines that are near a line which occurs first in an earlier place; `firsts` has hash and first."""
+    spark = docs.sparkSession
+    # Few keys are shared by different lines. They are found first, so that the lines' other keys travel once only.
+    several = looked_up(docs, edits).groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
+    several = write_and_read(several, new_work_dir(spark, "shared-keys"))
+    wanted = spark.sparkContext.broadcast(hashed_bitmap(several.withColumnRenamed("key", "id")))
+    shared = write_and_read(looked_up(docs, edits, wanted).join(several, "key").distinct(), new_work_dir(spark, "shared-segments"))
+    ids = shared.select("id").distinct()
+    chosen = spark.sparkContext.broadcast(hashed_bitmap(ids))
+
+    def lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for text in batch["text"]:
+                own = list(set(long_lines(text)))
+                hashes = np.array([line_hash(line) for line in own], np.int64)
+                found = np.flatnonzero(in_bitmap(chosen.value, hashes))
+                if len(found):
+                    yield pd.DataFrame({"id": hashes[found], "line": [own[i] for i in found]})
+
+    texts = docs.select("text").mapInPandas(lines, "id long, line string").join(ids, "id").dropDuplicates(["id"])
+    texts = texts.join(firsts.withColumnRenamed("hash", "id"), "id")
     grouped = deal_into_blocks(shared).join(texts, "id").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "first", "id")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -15,24 +15,33 @@ BLOCK = 2_000
 BITMAP_BITS = 23
 
 
-def probably_among(column: str, ids: DataFrame) -> Column:
-    """False for most values of `column` that `ids` (id) lacks, true for all that it has.
+def hashed_bitmap(ids: DataFrame) -> np.ndarray:
+    """A bitmap of a fixed size in which the upper bits of each 64-bit hash in `ids` (id) are set.
 
-    The bitmap has a fixed size; for very many ids it lets everything pass.
+    It keeps out most of what has no partner; for very many ids it lets everything pass.
     """
-    place = lambda c: F.shiftrightunsigned(F.xxhash64(c), 64 - BITMAP_BITS)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place("id").bitwiseAND(F.lit(63)).cast("int"))
-    words = ids.groupBy(F.shiftright(place("id"), 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    place = F.shiftrightunsigned("id", 64 - BITMAP_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(F.lit(63)).cast("int"))
+    words = ids.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
     bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.int64)
     bitmap[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    shared = ids.sparkSession.sparkContext.broadcast(bitmap)
+    return bitmap
+
+
+def in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    places = (hashes.view(np.uint64) >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
+    return (bitmap[places >> 6] >> (places & 63)) & 1 == 1
+
+
+def probably_among(column: str, ids: DataFrame) -> Column:
+    """False for most values of `column` that `ids` (id) lacks, true for all that it has."""
+    shared = ids.sparkSession.sparkContext.broadcast(hashed_bitmap(ids.select(F.xxhash64("id").alias("id"))))
 
     @F.pandas_udf("boolean")
-    def is_set(places: pd.Series) -> pd.Series:
-        places = places.to_numpy(np.int64)
-        return pd.Series((shared.value[places >> 6] >> (places & 63)) & 1 == 1)
+    def is_set(hashes: pd.Series) -> pd.Series:
+        return pd.Series(in_bitmap(shared.value, hashes.to_numpy(np.int64)))
 
-    return is_set(place(column))
+    return is_set(F.xxhash64(column))
 
 
 def deal_into_blocks(buckets: DataFrame) -> DataFrame:

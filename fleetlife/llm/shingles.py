@@ -20,23 +20,30 @@ def base_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 POWERS = base_powers(1 << 16)
 
 
+def running_sums(values: np.ndarray) -> np.ndarray:
+    """Sums from which `runs_between` hashes any run of 64-bit values."""
+    global POWERS
+    if len(values) >= len(POWERS[0]):
+        POWERS = base_powers(2 * len(values))
+    return np.append(np.uint64(0), np.cumsum(values * POWERS[0][: len(values)], dtype=np.uint64))
+
+
+def runs_between(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each run of values from its start up to its end; equal runs have equal hashes wherever they stand."""
+    return mix64((sums[ends] - sums[starts]) * POWERS[1][starts])
+
+
 def shingle_hashes(text: str | None, width: int = WIDTH) -> np.ndarray:
     """The sorted distinct 64-bit hashes of a text's runs of `width` words.
 
     Words are lower-cased (A to Z) and parted by ASCII white space. A text with
-    fewer words has one shingle of all of them, a text without words none. The
-    hash is a polynomial in the bytes, so a running sum gives it for every run.
+    fewer words has one shingle of all of them, a text without words none.
     """
-    global POWERS
     words = (text or "").encode("utf-8", "replace").translate(LOWER).split()
     if not words:
         return np.zeros(0, np.uint64)
-    data = np.frombuffer(b" ".join(words), np.uint8)
-    if len(data) > len(POWERS[0]):
-        POWERS = base_powers(2 * len(data))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[data] * POWERS[0][: len(data)], dtype=np.uint64)])
+    sums = running_sums(BYTE_VALUES[np.frombuffer(b" ".join(words), np.uint8)])
     ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
     starts = np.append(0, ends[:-1] + 1)
     width = min(width, len(words))
-    starts, ends = starts[: len(starts) - width + 1], ends[width - 1 :]
-    return np.unique(mix64((sums[ends] - sums[starts]) * POWERS[1][starts]))
+    return np.unique(runs_between(sums, starts[: len(starts) - width + 1], ends[width - 1 :]))

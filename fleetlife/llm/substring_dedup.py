@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.llm.repeats import seen_before
-from fleetlife.llm.shingles import base_powers
+from fleetlife.llm.shingles import running_sums, runs_between
 from fleetlife.llm.textops import doc_order
 from fleetlife.session import new_work_dir
 from fleetlife.sources.stores import write_and_read
@@ -46,15 +46,14 @@ def sentences(text: str) -> tuple[list[str], list[list[str]]]:
 
 def runs(words: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
     """The hash of the run that starts at each sentence, and where it ends; sentences too near the end start none."""
-    powers, inverses = base_powers(len(words) + 1)
     hashes = np.fromiter((xxhash.xxh3_64_intdigest(" ".join(w)) for w in words), np.uint64, len(words))
-    sums = np.append(np.uint64(0), np.cumsum(hashes * powers[:-1], dtype=np.uint64))
+    sums = running_sums(hashes)
     lengths = np.append(0, np.cumsum([len(w) for w in words], dtype=np.int64))
     starts = np.arange(len(words))
     ends = np.maximum(np.searchsorted(lengths, lengths[:-1] + RUN_WORDS), starts + RUN_SENTENCES)
     starts = starts[ends <= len(words)]
     ends = ends[: len(starts)]
-    return ((sums[ends] - sums[starts]) * inverses[starts]).view(np.int64), ends
+    return runs_between(sums, starts, ends).view(np.int64), ends
 
 
 def run_hashes(texts: pd.Series) -> pd.Series:
