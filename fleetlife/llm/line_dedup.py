@@ -61,16 +61,28 @@ def lookup_plan(length: int, edits: int) -> list[tuple[int, int, int]]:
     return plan
 
 
+def common_start(a: str, b: str) -> int:
+    """How many characters two texts share at their start, found by halving."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
 def within_edits(a: str, b: str, edits: int) -> bool:
     """Whether two texts are at most `edits` insertions, deletions and substitutions apart."""
     if len(a) < len(b):
         a, b = b, a
     if len(a) - len(b) > edits:
         return False
-    start = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(b))
-    a, b = a[start:], b[start:]
-    end = next((i for i, (x, y) in enumerate(zip(reversed(a), reversed(b))) if x != y), len(b))
-    a, b = a[: len(a) - end], b[: len(b) - end]
+    start = common_start(a, b)
+    a, b = a[:start - 1 if start else None:-1], b[:start - 1 if start else None:-1]
+    end = common_start(a, b)
+    a, b = a[end:], b[end:]
     if len(a) <= edits or not b:
         return len(a) <= edits
     # Bit k of a column stands for row (column - edits + k) of the matrix.
@@ -87,6 +99,8 @@ def within_edits(a: str, b: str, edits: int) -> bool:
         lowest = len(a) - 1 - column + edits  # the last row, once the band has reached it
         if lowest >= 2 * edits:
             distance += not diagonal >> (2 * edits) & 1
+            if distance > 3 * edits:  # the last row lies at most 2 * edits lower
+                return False
         else:
             distance += (right_up >> lowest & 1) - (right_down >> lowest & 1)
         rises = (right_down | ~((diagonal >> 1) | right_up)) & band
@@ -96,13 +110,16 @@ def within_edits(a: str, b: str, edits: int) -> bool:
 
 def covered(lines: list[str], blocks: np.ndarray, edits: int) -> Iterator[int]:
     """Places of the lines that are near an earlier line of the list; lines of one block (of two) were compared elsewhere."""
+    if len(lines) == 2:
+        if within_edits(*lines, edits):
+            yield 1
+        return
     letters = np.array([np.bincount(np.frombuffer(t.encode("utf-8", "replace"), np.uint8) & 31, minlength=32) for t in lines], np.int32)
     lengths, apart = np.array([len(t) for t in lines]), blocks.min() != blocks.max()
     for i in range(1, len(lines)):
-        near = (np.abs(lengths[:i] - lengths[i]) <= edits) & ~(apart & (blocks[:i] == blocks[i]))
-        found = np.flatnonzero(near)
         # One edit of a character of up to four bytes changes at most eight counts.
-        found = found[np.abs(letters[found] - letters[i]).sum(axis=1) <= 8 * edits]
+        near = (np.abs(lengths[:i] - lengths[i]) <= edits) & (np.abs(letters[:i] - letters[i]).sum(axis=1) <= 8 * edits)
+        found = np.flatnonzero(near & ~(apart & (blocks[:i] == blocks[i])))
         if any(within_edits(lines[i], lines[j], edits) for j in found):
             yield i
 
@@ -166,9 +183,8 @@ def near_earlier_lines(docs: DataFrame, firsts: DataFrame, edits: int) -> DataFr
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in whole_groups(batches, ["key", "i", "j"]):
-            ids = group["id"].to_numpy()
-            if found := list(covered(group["line"].tolist(), group["own"].to_numpy(), edits)):
-                yield pd.DataFrame({"id": ids[found]})
+            if found := list(covered(group["line"].tolist(), group["own"], edits)):
+                yield pd.DataFrame({"id": group["id"][found]})
 
     return grouped.mapInPandas(compare, "id long").distinct()
 

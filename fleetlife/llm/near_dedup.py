@@ -99,7 +99,7 @@ def linked_members(buckets: DataFrame, sets: DataFrame, similarity: float) -> Da
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in whole_groups(batches, ["key", "i", "j"]):
-            found = list(links(group["id"].to_numpy(), group["own"].to_numpy(), [np.frombuffer(s, np.uint64) for s in group["shingles"]], similarity))
+            found = list(links(group["id"], group["own"], [np.frombuffer(s, np.uint64) for s in group["shingles"]], similarity))
             if found:
                 yield pd.DataFrame(found, columns=["a", "b"])
 

@@ -57,20 +57,27 @@ def deal_into_blocks(buckets: DataFrame) -> DataFrame:
     return buckets.join(blocks, "key").withColumn("own", own).withColumn("group", F.explode(meetings)).select("key", "group.*", "own", "id")
 
 
-def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
-    """The groups of rows with equal keys from batches that are sorted by them."""
-    held: list[pd.DataFrame] = []
+def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[dict[str, np.ndarray]]:
+    """The columns of each group of rows with equal integer keys, from batches that are sorted by them."""
+    held: list[dict[str, np.ndarray]] = []
+    last = None
     for batch in batches:
-        values = batch[keys].to_numpy()
-        cuts = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+        columns = {name: batch[name].to_numpy() for name in batch}
+        values = np.stack([columns[k] for k in keys], axis=1)
+        cuts = (np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1).tolist()
         for start, end in zip([0, *cuts], [*cuts, len(batch)]):
-            part = batch.iloc[start:end]
-            if held and (held[-1][keys].iloc[-1] != part[keys].iloc[0]).any():
-                yield pd.concat(held) if len(held) > 1 else held[0]
+            key = values[start].tolist()
+            if held and key != last:
+                yield joined(held)
                 held = []
-            held.append(part)
+            held.append({name: column[start:end] for name, column in columns.items()})
+            last = key
     if held:
-        yield pd.concat(held)
+        yield joined(held)
+
+
+def joined(parts: list[dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
+    return parts[0] if len(parts) == 1 else {name: np.concatenate([p[name] for p in parts]) for name in parts[0]}
 
 
 def seen_before(found: DataFrame) -> DataFrame:
