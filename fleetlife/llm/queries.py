@@ -97,13 +97,12 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     edited = edited_texts.with_edited_text(docs.select("doc", "text"), following)
     both = edited.select("doc", F.posexplode(F.array("text", "edited")).alias("copy", "text"))
     drawn = fingerprints.fingerprint_texts(both, ["doc", "copy"])
-    sides = write_and_read(
-        drawn.groupBy("doc").agg(F.max(F.when(F.col("copy") == 0, F.col("samples"))).alias("own"), F.max(F.when(F.col("copy") == 1, F.col("samples"))).alias("changed")),
-        new_work_dir(spark, "fingerprints"),
-    )
+    sides = drawn.groupBy("doc").agg(F.max(F.when(F.col("copy") == 0, F.col("samples"))).alias("own"), F.max(F.when(F.col("copy") == 1, F.col("samples"))).alias("changed"))
     digests = edited.select("doc", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
-    others = following.select("doc", F.col("next")).join(sides.select(F.col("doc").alias("next"), F.col("own").alias("other")), "next", "left").drop("next")
-    joined = digests.join(sides, "doc", "left").join(others, "doc", "left")
+    # One plan for both, so that the texts are exchanged once.
+    signed = write_and_read(digests.join(sides, "doc", "left"), new_work_dir(spark, "fingerprints"))
+    others = following.select("doc", "next").join(signed.groupBy(F.col("doc").alias("next")).agg(F.min("own").alias("other")), "next").drop("next")
+    joined = signed.join(others, "doc", "left")
     return joined.select(
         F.when(F.col("doc") < 2**63 - 1, F.col("doc")).alias("doc_id"), "n_chars", "edited_sha256",
         fingerprints.as_text(F.col("own")).alias("fingerprint"), fingerprints.as_text(F.col("changed")).alias("edited_fingerprint"),
