@@ -360,7 +360,7 @@ def ingest_engine_cycles_stream(spark: SparkSession, tables_dir: str) -> DataFra
     from fleetlife.streaming.ingest import ingest_stream
 
     work = new_work_dir(spark, "curated_telemetry_stream")
-    table = ingest_stream(spark, tables_dir, f"{work}/table", f"{work}/checkpoint", file_glob=f"{tables.ENGINE_CYCLES}.parquet")
+    table = ingest_stream(spark, tables.stream_path(spark, tables_dir, tables.ENGINE_CYCLES), f"{work}/table", f"{work}/checkpoint")
     return table.read().select(*CURATED_COLUMNS)
 
 
@@ -370,7 +370,7 @@ def score_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     scaler = _scaler(spark, tables_dir)
     work = new_work_dir(spark, "arrivals")
-    return run(spark, tables_dir, scaler, f"{work}/out", f"{work}/checkpoint", file_glob=f"{tables.UPLOAD_LINES}.parquet")
+    return run(spark, tables.stream_path(spark, tables_dir, tables.UPLOAD_LINES), scaler, f"{work}/out", f"{work}/checkpoint")
 
 
 # ---------------------------------------------------------------- models
@@ -443,7 +443,7 @@ def training_history(spark: SparkSession, tables_dir: str, max_epochs: int = NET
     return history
 
 
-def predict_rul_stored_model(spark: SparkSession, tables_dir: str, max_epochs: int = 2) -> DataFrame:
+def predict_rul_stored_model(spark: SparkSession, tables_dir: str, max_epochs: int = NETWORK_MAX_EPOCHS) -> DataFrame:
     """Train and store a network per dataset, load it back from the store and score every window."""
     from fleetlife.models.lstm_spark import flat_windows, score_windows
     from fleetlife.plans.training import fit_lstm_models, model_windows

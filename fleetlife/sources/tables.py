@@ -20,3 +20,14 @@ def table_path(tables_dir: str, name: str) -> str:
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read landing table `name` from the folder `tables_dir`."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def stream_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """A path from which a stream reads table `name`, be it one file or a folder of part files.
+
+    A stream takes a plain path to be a folder, but lists whatever a pattern
+    matches; this pattern matches the table alone. A missing table is an error.
+    """
+    load(spark, tables_dir, name)
+    path = table_path(tables_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"

@@ -1,16 +1,18 @@
 """Validate and score uploaded CSV files as they land.
 
-Upload lines stream in; every micro-batch scores each complete file on its own
-with the model of the dataset named in the file name (`fleet_fd00N_...`). No
-history carries between files, and unit ids are local to a file. A file that
-fails a check gives one error record naming it. Each batch overwrites its own
-output folder, so a replayed batch replaces its earlier output, and the
-streaming checkpoint makes a restart skip files already scored. A file's lines
-must land together, as the landing zone writes each file in one commit.
+Upload lines stream in and are kept; every micro-batch scores the files it
+brought lines of, each on its own, with the model of the dataset named in the
+file name (`fleet_fd00N_...`). A file whose lines come in several batches is
+scored again with all of them, and its latest result counts. No history carries
+between files, and unit ids are local to a file. A file that fails a check gives
+one error record naming it. Each batch overwrites its own output folder, so a
+replayed batch replaces its earlier output, and the streaming checkpoint makes
+a restart skip lines already scored.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,22 +60,27 @@ def _known():
 
 def score_arrivals(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     scaler: DataFrame,
     out_root: str,
     checkpoint: str,
-    file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Run the arrival scorer over everything landed so far and return all results."""
-    reader = spark.readStream.schema(UPLOAD_LINE_SCHEMA).option("pathGlobFilter", file_glob)
+    """Run the arrival scorer over everything landed so far in `source`, a file or a folder of files, and return all results."""
+    reader = spark.readStream.schema(UPLOAD_LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.parquet(source_dir)
+    lines = reader.parquet(source)
     bounds = scaler.persist()
 
     def write_batch(batch, batch_id):
-        score_arrival_batch(batch, bounds).write.mode("overwrite").parquet(f"{out_root}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{out_root}/lines/batch_id={batch_id}")
+        landed = spark.read.schema(UPLOAD_LINE_SCHEMA + ", batch_id bigint").parquet(f"{out_root}/lines").where(F.col("batch_id") <= batch_id)
+        # All lines of a file have the same arrival time, so older row groups are skipped.
+        new = landed.where(F.col("batch_id") == batch_id)
+        since = new.agg(F.min("arrived_at")).first()[0]
+        lines = landed.where(F.col("arrived_at") >= F.lit(since)).join(new.select("file_name").distinct(), "file_name", "left_semi").drop("batch_id")
+        score_arrival_batch(lines, bounds).write.mode("overwrite").parquet(f"{out_root}/scored/batch_id={batch_id}")
 
     query = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -82,7 +89,12 @@ def score_arrivals(
 
 
 def read_arrivals(spark: SparkSession, out_root: str) -> DataFrame:
+    """The latest result of each file; empty if no line has landed yet."""
     try:
-        return spark.read.schema(ARRIVAL_SCHEMA + ", batch_id bigint").parquet(out_root).drop("batch_id")
-    except Exception:
+        scored = spark.read.schema(ARRIVAL_SCHEMA + ", batch_id bigint").parquet(f"{out_root}/scored")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], ARRIVAL_SCHEMA)
+    latest = scored.groupBy("file_name").agg(F.max("batch_id").alias("batch_id"))
+    return scored.join(latest, ["file_name", "batch_id"], "left_semi").drop("batch_id")

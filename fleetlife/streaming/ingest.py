@@ -18,22 +18,21 @@ WRITER = "engine-cycles-stream"
 
 def ingest_stream(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     table_root: str,
     checkpoint: str,
-    file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Stream Parquet deliveries from `source_dir` into the curated table at `table_root`.
+    """Stream Parquet deliveries from `source`, a file or a folder of files, into the curated table at `table_root`.
 
     With `available_now` the query processes what has landed and stops;
     otherwise it keeps running and the caller owns the returned query.
     """
-    reader = spark.readStream.schema(DELIVERY_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(DELIVERY_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    deliveries = reader.parquet(source_dir)
+    deliveries = reader.parquet(source)
     table = CuratedTable(spark, table_root)
 
     def merge(batch, batch_id):

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from fleetlife.operators.features import fit_scaler
@@ -21,9 +23,11 @@ def _rows(df, cols):
 def test_arrivals_equal_batch_scoring_and_restart_scores_nothing_twice(spark, mid_dir, tmp_path):
     scaler = fit_scaler(jobs.telemetry(spark, mid_dir)).persist()
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    glob = f"{tables.UPLOAD_LINES}.parquet"
-    streamed = score_arrivals(spark, mid_dir, scaler, out, ckpt, file_glob=glob)
     lines = jobs.upload_lines(spark, mid_dir)
+    # Lines are dealt over the part files, so most uploads span several batches.
+    source = str(tmp_path / "landing")
+    lines.repartition(3, "line_no").write.parquet(source)
+    streamed = score_arrivals(spark, source, scaler, out, ckpt, max_files_per_trigger=1)
     requests = lines.select("file_name").distinct().select(
         F.xxhash64("file_name").alias("request_id"),
         "file_name",
@@ -35,15 +39,20 @@ def test_arrivals_equal_batch_scoring_and_restart_scores_nothing_twice(spark, mi
     files = {r.file_name for r in lines.select("file_name").distinct().collect()}
     assert {r.file_name for r in streamed.select("file_name").distinct().collect()} == files
     before = _rows(streamed, cols + ["error"])
-    again = score_arrivals(spark, mid_dir, scaler, out, ckpt, file_glob=glob)
+    again = score_arrivals(spark, source, scaler, out, ckpt, max_files_per_trigger=1)
     assert _rows(again, cols + ["error"]) == before
-    assert len(os.listdir(out)) == len([d for d in os.listdir(out) if d.startswith("batch_id=")])
+    assert len([d for d in os.listdir(f"{out}/scored") if d.startswith("batch_id=")]) == 3
 
 
 def test_stream_ingestion_equals_batch_curation(spark, small_dir, tmp_path):
-    glob = f"{tables.ENGINE_CYCLES}.parquet"
-    table = ingest_stream(spark, small_dir, str(tmp_path / "table"), str(tmp_path / "ckpt"), file_glob=glob)
+    source = str(tmp_path / "landing")
+    tables.load(spark, small_dir, tables.ENGINE_CYCLES).repartition(3).write.parquet(source)
+    run = lambda: ingest_stream(spark, source, str(tmp_path / "table"), str(tmp_path / "ckpt"), max_files_per_trigger=1)
     want = _rows(curate(tables.load(spark, small_dir, tables.ENGINE_CYCLES)), CURATED_COLUMNS)
-    assert _rows(table.read(), CURATED_COLUMNS) == want
-    again = ingest_stream(spark, small_dir, str(tmp_path / "table"), str(tmp_path / "ckpt"), file_glob=glob)
-    assert _rows(again.read(), CURATED_COLUMNS) == want
+    assert _rows(run().read(), CURATED_COLUMNS) == want
+    assert _rows(run().read(), CURATED_COLUMNS) == want
+
+
+def test_a_missing_source_is_an_error(spark, tmp_path):
+    with pytest.raises(AnalysisException):
+        ingest_stream(spark, str(tmp_path / "absent"), str(tmp_path / "table"), str(tmp_path / "ckpt"))
