@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlife.llm.textops import doc_order
 from fleetlife.operators.sequence import with_positions
 
 # Ids that are ranked together; only one count per range is summed over all.
