@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -22,6 +23,22 @@ def doc_order(column: str = "doc_id") -> Column:
     return F.coalesce(F.col(column).cast("bigint"), F.lit(2**63 - 1))
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1_000) -> Iterator[None]:
+    """Hand Python workers at most so many rows at a time in the jobs that run inside.
+
+    Spark's default batch of 10,000 rows may hold hundreds of megabytes of text
+    or shingles, several times over.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(before), rows) if int(before) > 0 else rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def slices(texts: list[str], max_chars: int = 2_000_000) -> Iterator[slice]:
     """Cut a batch of texts into runs of about `max_chars`, so that a batch of long texts needs no more memory."""
     start = held = 0
