@@ -80,6 +80,10 @@ def integer_or_null(c, dtype: str = "int") -> Column:
 
 
 def finite_double(c) -> Column:
-    """A finite decimal number as double; NaN, infinities and non-numbers are NULL."""
-    d = _col(c).try_cast("double")
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+    """A finite decimal number as double; NaN, infinities and non-numbers are NULL.
+
+    The pattern keeps out type suffixes such as `1.5d`, which a cast accepts.
+    """
+    c = _col(c)
+    d = F.when(c.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), c.try_cast("double"))
+    return F.when(F.abs(d) != F.lit(float("inf")), d)

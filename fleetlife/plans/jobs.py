@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from fleetlife import config
 from fleetlife.models.reference import predict_reference
-from fleetlife.operators import evaluation, profiles
-from fleetlife.operators.features import add_rul, fit_scaler, prepare_features, rolling_features, tail_features, unit_lifetimes
+from fleetlife.operators import data_checks, evaluation, profiles
+from fleetlife.operators.features import add_rul, fit_minmax, fit_scaler, prepare_features, rolling_features, tail_features, unit_lifetimes
 from fleetlife.operators.windows import attach_truth, last_windows, training_windows, truth_alignment, validation_split, window_ends
 from fleetlife.plans import scoring
 from fleetlife.session import new_work_dir
@@ -147,6 +147,25 @@ def unit_history(spark: SparkSession, tables_dir: str, dataset: str = "FD004", s
     return profiles.unit_history(telemetry(spark, tables_dir), dataset, split, unit_id)
 
 
+def sensor_signal_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which sensors are constant and which follow wear, per dataset and operating condition."""
+    cols = [*config.ROW_KEYS, *config.VALUE_COLUMNS]
+    both = telemetry(spark, tables_dir).select(*cols).unionByName(text_telemetry(spark, tables_dir).select(*cols))
+    return data_checks.sensor_signals(both.where(F.col("split") == "train"))
+
+
+def window_label_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many training windows carry each remaining life, to check the balance the models see."""
+    return data_checks.window_labels(telemetry(spark, tables_dir))
+
+
+def upload_range_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which requested uploads hold readings that the requested dataset's model never saw in training."""
+    resolution, rows = scoring.upload_inputs(upload_lines(spark, tables_dir), upload_requests(spark, tables_dir))
+    bounds = fit_minmax(telemetry(spark, tables_dir), data_checks.READINGS)
+    return data_checks.readings_out_of_range(rows, resolution.where(F.col("outcome") == "ok"), bounds)
+
+
 # ---------------------------------------------------------------- features and windows
 
 
@@ -193,7 +212,7 @@ def _all_test_units(spark, tables_dir):
 def attach_truth_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Truth paired to test units; misaligned datasets are written to a report."""
     units, t = _all_test_units(spark, tables_dir), truth(spark, tables_dir)
-    truth_alignment(units, t).where(~F.col("aligned")).write.mode("overwrite").parquet(new_work_dir(spark, "truth_mismatch"))
+    truth_alignment(units, t).where("test_units != truth_lines").write.mode("overwrite").parquet(new_work_dir(spark, "truth_mismatch"))
     return attach_truth(units, t)
 
 
@@ -240,7 +259,7 @@ def score_test_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_dir(spark, "scored_test_units")
     out = stores.write_and_read(scoring.score_units(feats, truth(spark, tables_dir)), f"{path}/scored")
     headers = dict(zip(["sample_index", "actual_rul", "predicted_rul", "status"], config.LABELS_HEADERS))
-    stores.write_report(out, f"{path}/labels_report", headers)
+    stores.write_report(out, f"{path}/labels_report", headers, per="dataset")
     return out
 
 
@@ -264,7 +283,7 @@ def score_fleet(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_dir(spark, "fleet_status")
     scored = stores.write_and_read(scored, f"{path}/scored")
     errors.write.mode("overwrite").parquet(f"{path}/errors")
-    stores.write_report(scored, f"{path}/status", dict(zip(["unit_id", "predicted_rul", "status"], config.FLEET_STATUS_HEADERS)))
+    stores.write_report(scored, f"{path}/status", dict(zip(["unit_id", "predicted_rul", "status"], config.FLEET_STATUS_HEADERS)), per="request_id")
     return scored
 
 
@@ -279,14 +298,14 @@ def upload_fleet_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = evaluation.regression_metrics(predictions(spark, tables_dir))
-    stores.write_report(out, new_work_dir(spark, "metrics_report"), dict(zip(["dataset", "rmse", "mae", "r2"], config.METRICS_HEADERS)))
+    stores.write_report(out, new_work_dir(spark, "metrics_report"), dict(zip(["dataset", "rmse", "mae", "r2"], config.METRICS_HEADERS)), per="run_id")
     return out
 
 
 def bias_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = evaluation.bias_analysis(predictions(spark, tables_dir))
     cols = ["mean_residual", "std_residual", "bias_type", "bias_strength"]
-    stores.write_report(out, new_work_dir(spark, "bias_report"), dict(zip(cols, config.BIAS_HEADERS)))
+    stores.write_report(out, new_work_dir(spark, "bias_report"), dict(zip(cols, config.BIAS_HEADERS)), per="run_id")
     return out
 
 
@@ -323,17 +342,19 @@ def residual_trend(spark: SparkSession, tables_dir: str, n: int = 100, offset: i
 
 
 def evaluate_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-run summary; metrics, labels and bias reports are exported and the labels read back."""
+    """Per-run summary. Metrics, labels and bias reports get a folder per run; the labels are read back and must hold every sample."""
     pred = predictions(spark, tables_dir)
     path = new_work_dir(spark, "run_reports")
-    metrics = evaluation.regression_metrics(pred)
-    stores.write_report(metrics, f"{path}/metrics", dict(zip(["run_id", "rmse", "mae", "r2"], config.METRICS_HEADERS)))
-    bias = evaluation.bias_analysis(pred)
-    stores.write_report(bias, f"{path}/bias", dict(zip(["mean_residual", "std_residual", "bias_type", "bias_strength"], config.BIAS_HEADERS)))
+    summary = stores.write_and_read(evaluation.evaluate_run(pred), f"{path}/summary")
+    stores.write_report(summary, f"{path}/metrics", dict(zip(["dataset", "rmse", "mae", "r2"], config.METRICS_HEADERS)), per="run_id")
+    stores.write_report(summary, f"{path}/bias", dict(zip(["mean_residual", "std_residual", "bias_type", "bias_strength"], config.BIAS_HEADERS)), per="run_id")
     labels = evaluation.prediction_labels(pred)
-    stores.write_report(labels, f"{path}/labels", dict(zip(["sample_index", "actual_rul", "predicted_rul", "status"], config.LABELS_HEADERS)))
-    stores.read_labels_report(spark, f"{path}/labels").count()
-    return evaluation.evaluate_run(pred)
+    stores.write_report(labels, f"{path}/labels", dict(zip(["sample_index", "actual_rul", "predicted_rul", "status"], config.LABELS_HEADERS)), per="run_id")
+    exported = stores.read_labels_report(spark, f"{path}/labels").count()
+    samples = summary.agg(F.coalesce(F.sum(F.col("n_scored") + F.col("n_unscored")), F.lit(0))).first()[0]
+    if exported != samples:
+        raise RuntimeError(f"the labels report holds {exported} of {samples} samples")
+    return summary
 
 
 def run_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:

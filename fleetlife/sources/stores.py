@@ -48,13 +48,18 @@ def read_windows(spark: SparkSession, path: str, dataset: str | None = None, spl
     return df.select("dataset", "split", "unit_id", "end_cycle", "window", "rul")
 
 
-def write_report(df: DataFrame, path: str, headers: dict[str, str]) -> None:
+def write_report(df: DataFrame, path: str, headers: dict[str, str], per: str | None = None) -> None:
     """Export a report table as CSV with the given header names (column -> header).
 
     Every task writes its own part file with the header, so a report of many
-    units never funnels through one task; readers read the folder.
+    units never funnels through one task; readers read the folder. `per` names
+    a column whose values (runs, datasets, requests) get a folder each.
     """
-    df.select(*[F.col(c).alias(h) for c, h in headers.items()]).write.mode("overwrite").option("header", True).csv(path)
+    columns = [F.col(c).alias(h) for c, h in headers.items()]
+    if per is None:
+        df.select(*columns).write.mode("overwrite").option("header", True).csv(path)
+    else:
+        df.select(per, *columns).hint("rebalance", per).write.mode("overwrite").option("header", True).partitionBy(per).csv(path)
 
 
 def write_and_read(df: DataFrame, path: str) -> DataFrame:
