@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlife.llm.textops import LOWER
+from fleetlife.llm.textops import LOWER, limit_batches
 
 WINDOW_WORDS = 13
 # A document is contaminated if one word in so many lies in a benchmark passage.
@@ -144,6 +144,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     large benchmark is searched in blocks. `leaks` replaces a column of that name.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     blocks = list(item_blocks(benchmark, table_words)) or [[]]
     found = [search_column(spark.sparkContext.broadcast(BenchmarkSearch(items, window))) for items in blocks]
     columns = [c for c in docs.columns if c != "leaks"]

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlife.llm.textops import slices
+from fleetlife.llm.textops import limit_batches, slices
 
 # Labelled text per language: so many documents are drawn, and their text is
 # used until it has this many characters.
@@ -163,6 +163,7 @@ def identify_language(
     read. Null texts and texts without a letter are `und` with score 0, as is
     everything if nothing is labelled. `language` replaces a column of that name.
     """
+    limit_batches(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(LanguageModel(labelled_text(labelled, sample_docs, sample_chars)))
 
     @F.pandas_udf("lang string, score double")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fleetlife.llm.repeats import deal_into_blocks, hashed_bitmap, in_bitmap, whole_groups
 from fleetlife.llm.shingles import running_sums, runs_between
-from fleetlife.llm.textops import doc_order, mix64, slices, small_batches
+from fleetlife.llm.textops import doc_order, limit_batches, mix64, slices
 from fleetlife.session import new_work_dir
 from fleetlife.sources.stores import write_and_read
 
@@ -202,7 +202,7 @@ def without_lines(text: str | None, gone: np.ndarray | None) -> tuple[str | None
                 continue
             seen.add(own)
         kept.append(line)
-    return "\n".join(kept), len(lines), len(lines) - len(kept)
+    return text if len(kept) == len(lines) else "\n".join(kept), len(lines), len(lines) - len(kept)
 
 
 def remove_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
@@ -217,13 +217,13 @@ def remove_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """
     spark, columns = docs.sparkSession, [c for c in docs.columns if c != "lines"]
     hashes = F.pandas_udf(distinct_line_hashes, "array<long>")
-    with small_batches(spark):
-        found = write_and_read(docs.select(doc_order().alias("doc"), F.explode(hashes("text")).alias("hash")), new_work_dir(spark, "line-hashes"))
-        firsts = found.groupBy("hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-        near = near_earlier_lines(docs.select("text"), firsts.drop("last"), edits).select(F.col("id").alias("hash"), F.lit(True).alias("near"))
-        marked = firsts.join(near, "hash", "left").where("near or first < last")
-        gone = found.join(marked, "hash").where("near or doc > first").groupBy("doc").agg(F.collect_set("hash").alias("gone"))
-        gone = write_and_read(gone, new_work_dir(spark, "repeated-lines"))
+    limit_batches(spark)
+    found = write_and_read(docs.select(doc_order().alias("doc"), F.explode(hashes("text")).alias("hash")), new_work_dir(spark, "line-hashes"))
+    firsts = found.groupBy("hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+    near = near_earlier_lines(docs.select("text"), firsts.drop("last"), edits).select(F.col("id").alias("hash"), F.lit(True).alias("near"))
+    marked = firsts.join(near, "hash", "left").where("near or first < last")
+    gone = found.join(marked, "hash").where("near or doc > first").groupBy("doc").agg(F.collect_set("hash").alias("gone"))
+    gone = write_and_read(gone, new_work_dir(spark, "repeated-lines"))
 
     @F.pandas_udf("text string, n_lines int, n_removed int")
     def cleaned(texts: pd.Series, gone: pd.Series) -> pd.DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from fleetlife.llm.components import connected_components
 from fleetlife.llm.repeats import deal_into_blocks, probably_among, whole_groups
 from fleetlife.llm.shingles import shingle_hashes
-from fleetlife.llm.textops import mix64, small_batches
+from fleetlife.llm.textops import limit_batches, mix64
 from fleetlife.session import cut_lineage, new_work_dir
 from fleetlife.sources.stores import write_and_read
 
@@ -34,6 +34,8 @@ SIMILARITY = 0.75
 # A pair with a similarity of 0.75 shares a band with a chance of 1 - 2e-5.
 BANDS, ROWS = 40, 5
 UNIVERSE_BITS = 20
+# A document with more shingles takes up more than one place among those compared at a time.
+USUAL_SHINGLES = 1_000
 
 
 @lru_cache(maxsize=1)
@@ -94,8 +96,8 @@ def links(ids: np.ndarray, blocks: np.ndarray, sets: list[np.ndarray], similarit
 
 
 def linked_members(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) between the members of each bucket; `buckets` has key and id, `sets` id and shingles."""
-    grouped = deal_into_blocks(buckets).join(sets, "id").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "id")
+    """Links (a, b) between the members of each bucket; `buckets` has key, id and n (size of the set), `sets` id and shingles."""
+    grouped = deal_into_blocks(buckets, F.greatest(F.lit(1.0), F.col("n") / USUAL_SHINGLES)).join(sets, "id").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "id")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in whole_groups(batches, ["key", "i", "j"]):
@@ -118,26 +120,26 @@ def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     is returned. Other columns are not read.
     """
     spark = docs.sparkSession
-    with small_batches(spark):
-        signed = write_and_read(docs.select("doc_id", F.pandas_udf(sign, "n long, digest binary, bands array<long>")("text").alias("s")).select("doc_id", "s.*"), new_work_dir(spark, "signatures"))
-        named = signed.where("doc_id is not null and n > 0")
-        # One document of each class of equal sets goes on, with its bands.
-        classes = named.groupBy("digest").agg(F.min("doc_id").alias("id"))
-        copies = cut_lineage(named.select("doc_id", "digest").join(classes, "digest").where("doc_id > id").select(F.col("doc_id").alias("a"), F.col("id").alias("b")))
-        heads = named.select("doc_id", "bands").join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")
-
-        # Buckets with the same members are the same bucket: a sum of hashed ids tells.
-        banded = heads.select(F.col("doc_id").alias("id"), F.explode("bands").alias("key"))
-        mark = F.sum(F.shiftright(F.xxhash64("id"), 20)).alias("mark")
-        live = banded.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), mark).where("low < high")
-        live = live.groupBy("low", "high", "mark").agg(F.min("key").alias("key")).select("key")
-        buckets = write_and_read(banded.join(live, "key").distinct(), new_work_dir(spark, "buckets"))
-        members = buckets.select("id").distinct()
-        texts = docs.select(F.col("doc_id").alias("id"), "text").where("id is not null").where(probably_among("id", members))
-        sets = write_and_read(texts.join(members, "id").select("id", F.pandas_udf(shingle_sets, "binary")("text").alias("shingles")), new_work_dir(spark, "shingle-sets"))
-
-        near = linked_members(buckets, sets, similarity)
-        components = cut_lineage(connected_components(copies.union(near)))
+    limit_batches(spark)
+    signed = write_and_read(docs.select("doc_id", F.pandas_udf(sign, "n long, digest binary, bands array<long>")("text").alias("s")).select("doc_id", "s.*"), new_work_dir(spark, "signatures"))
+    named = signed.where("doc_id is not null and n > 0")
+    # One document of each class of equal sets goes on, with its bands.
+    classes = named.groupBy("digest").agg(F.min("doc_id").alias("id"))
+    copies = cut_lineage(named.select("doc_id", "digest").join(classes, "digest").where("doc_id > id").select(F.col("doc_id").alias("a"), F.col("id").alias("b")))
+    heads = named.select("doc_id", "n", "bands").join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")
+
+    # Buckets with the same members are the same bucket: a sum of hashed ids tells.
+    banded = heads.select(F.col("doc_id").alias("id"), "n", F.explode("bands").alias("key"))
+    mark = F.sum(F.shiftright(F.xxhash64("id"), 20)).alias("mark")
+    live = banded.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), mark).where("low < high")
+    live = live.groupBy("low", "high", "mark").agg(F.min("key").alias("key")).select("key")
+    buckets = write_and_read(banded.join(live, "key").groupBy("key", "id").agg(F.max("n").alias("n")), new_work_dir(spark, "buckets"))
+    members = buckets.select("id").distinct()
+    texts = docs.select(F.col("doc_id").alias("id"), "text").where("id is not null").where(probably_among("id", members))
+    sets = write_and_read(texts.join(members, "id").select("id", F.pandas_udf(shingle_sets, "binary")("text").alias("shingles")), new_work_dir(spark, "shingle-sets"))
+
+    near = linked_members(buckets, sets, similarity)
+    components = cut_lineage(connected_components(copies.union(near)))
     out = signed.select("doc_id", F.col("n").alias("n_shingles")).join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     component = F.coalesce("component", "doc_id")
     return out.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))

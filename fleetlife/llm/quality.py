@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.llm.sampling import labelled_sample
+from fleetlife.llm.textops import limit_batches
 from fleetlife.session import cut_lineage, new_work_dir
 from fleetlife.sources.stores import write_and_read
 
@@ -101,6 +102,7 @@ def judge_quality(
     kept if its score is at least `threshold`. `judged` replaces a column of
     that name.
     """
+    limit_batches(docs.sparkSession)
     evidence, share = fit_evidence(labelled_sample(labelled_docs, labels, "quality", sample_rows))
     columns = [c for c in docs.columns if c != "judged"]
     read = docs.select(F.struct(*columns).alias("doc"), host.alias("host"), path.alias("path"), evidence("text").alias("evidence"))

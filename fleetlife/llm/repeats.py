@@ -44,14 +44,16 @@ def probably_among(column: str, ids: DataFrame) -> Column:
     return is_set(F.xxhash64(column))
 
 
-def deal_into_blocks(buckets: DataFrame) -> DataFrame:
+def deal_into_blocks(buckets: DataFrame, weight: Column | None = None) -> DataFrame:
     """Deal the members (id) of each bucket (key) into groups in which every two of them meet once.
 
     A bucket with more than BLOCK members is cut by id into blocks, and every two
     blocks meet in the group (i, j), so no group has more than about 2 * BLOCK
-    members. `own` is a member's block.
+    members. `own` is a member's block. Members that need more memory than others
+    may count for more than one, by `weight`.
     """
-    blocks = buckets.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / F.lit(BLOCK)).cast("int").alias("blocks"))
+    members = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    blocks = buckets.groupBy("key").agg(F.ceil(members / F.lit(BLOCK)).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     meetings = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least("own", other).alias("i"), F.greatest("own", other).alias("j")))
     return buckets.join(blocks, "key").withColumn("own", own).withColumn("group", F.explode(meetings)).select("key", "group.*", "own", "id")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetlife.llm.repeats import seen_before
 from fleetlife.llm.shingles import running_sums, runs_between
-from fleetlife.llm.textops import doc_order
+from fleetlife.llm.textops import doc_order, limit_batches
 from fleetlife.session import new_work_dir
 from fleetlife.sources.stores import write_and_read
 
@@ -88,6 +88,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     Null texts stay null; a copy of an earlier document loses all its runs.
     `repeats` replaces a column of that name.
     """
+    limit_batches(docs.sparkSession)
     columns = [c for c in docs.columns if c != "repeats"]
     found = docs.select(doc_order().alias("doc"), F.explode(F.pandas_udf(run_hashes, "array<long>")("text")).alias("hash"))
     earlier = seen_before(write_and_read(found, new_work_dir(docs.sparkSession, "sentence-runs")))

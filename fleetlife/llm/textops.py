@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 from pyspark.sql import Column, SparkSession
@@ -23,20 +22,17 @@ def doc_order(column: str = "doc_id") -> Column:
     return F.coalesce(F.col(column).cast("bigint"), F.lit(2**63 - 1))
 
 
-@contextmanager
-def small_batches(spark: SparkSession, rows: int = 1_000) -> Iterator[None]:
-    """Hand Python workers at most so many rows at a time in the jobs that run inside.
+def limit_batches(spark: SparkSession, size: int = 4 << 20) -> None:
+    """Lower the session's limit on the bytes that Python workers get at a time, if it is higher.
 
-    Spark's default batch of 10,000 rows may hold hundreds of megabytes of text
-    or shingles, several times over.
+    A worker holds a batch several times over: as read, as strings or arrays, and
+    as its results. Spark reads the setting when a plan runs, so it stays lowered
+    for the tables that operators return.
     """
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
     before = spark.conf.get(setting)
-    spark.conf.set(setting, str(min(int(before), rows) if int(before) > 0 else rows))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+    if not before.rstrip("bB").isdigit() or int(before.rstrip("bB")) > size:
+        spark.conf.set(setting, str(size))
 
 
 def slices(texts: list[str], max_chars: int = 2_000_000) -> Iterator[slice]:

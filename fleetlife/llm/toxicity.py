@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.llm.sampling import labelled_sample
-from fleetlife.llm.textops import LOWER, mix64
+from fleetlife.llm.textops import LOWER, limit_batches, mix64
 from fleetlife.session import cut_lineage
 
 SAMPLE_ROWS = 8_000
@@ -107,6 +107,7 @@ def score_toxicity(docs: DataFrame, labelled_docs: DataFrame, labels: DataFrame,
     an empty text gets the score of a text without any known n-gram.
     `toxicity` replaces a column of that name.
     """
+    limit_batches(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(fit_toxicity(labelled_sample(labelled_docs, labels, "toxic", sample_rows)))
 
     @F.pandas_udf("double")
