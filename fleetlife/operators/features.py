@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from fleetlife import config
 from fleetlife.functions import clip
 from fleetlife.operators.sequence import CHUNK_ROWS, CONTEXT, POS, chunk_window, with_lookback, with_positions
-from fleetlife.session import cut_lineage
+from fleetlife.session import new_work_dir
+from fleetlife.sources.stores import write_and_read
 
 LAST_CYCLE = "last_cycle"
 
@@ -179,10 +180,10 @@ def prepare_features(
     and only the `test_tail + width - 1` raw rows they depend on are rolled:
     scoring needs no more than the final window.
 
-    With `materialize` (the default) the rolled rows are checkpointed to the
-    shared checkpoint folder before the scaler is fitted: fitting and scaling
-    both read them, so curation, positioning and rolling run once, and a lost
-    executor re-reads the checkpoint instead of recomputing the shuffles.
+    With `materialize` (the default) the rolled rows are written to the shared
+    folder before the scaler is fitted: fitting and scaling both read them, so
+    curation, positioning and rolling run once, readers of a few columns scan
+    only those, and a lost executor re-reads instead of recomputing the shuffles.
     """
     feats = config.feature_columns(sensors)
     base = drop_sensors(telemetry.select(*config.ROW_KEYS, *config.SETTINGS, *sensors))
@@ -193,7 +194,7 @@ def prepare_features(
     labelled = positioned.withColumn("rul", F.when(F.col("split") == "train", rul_label(LAST_CYCLE, cap=cap)))
     rolled = add_rolling(labelled, sensors=sensors, width=width)
     if materialize:
-        rolled = cut_lineage(rolled)
+        rolled = write_and_read(rolled, new_work_dir(rolled.sparkSession, "rolled_features"))
     scaler = fit_minmax(rolled, feats)
     scaled = apply_minmax(rolled, scaler, feats)
     if test_tail is not None:

@@ -41,6 +41,7 @@ def with_positions(
     bucket_cycles: int = BUCKET_CYCLES,
     buckets=None,
     last_as: str | None = None,
+    ranges=None,
 ) -> DataFrame:
     """Add `pos`, the 1-based row number of each row in its group by `order`,
     and `n_rows`, the group's row count.
@@ -51,6 +52,9 @@ def with_positions(
     rows are ranked inside (group, bucket) and each bucket gets the running sum
     of the earlier buckets' counts as offset. `last_as` names an optional
     column with the group's largest first order value (a unit's last cycle).
+    A group with very many buckets needs `ranges`, an expression of the bucketed
+    columns that never decreases either: offsets are then summed inside each
+    range, and only one row per range is summed over the whole group.
     """
     keys = list(unit_keys)
     order_cols = [order] if isinstance(order, str) else list(order)
@@ -58,26 +62,24 @@ def with_positions(
         buckets = [F.floor(F.col(order_cols[0]) / F.lit(bucket_cycles))]
     bcols = [f"_b{i}" for i in range(len(buckets))]
     b = df.withColumns(dict(zip(bcols, buckets)))
-    # Rank, count and extreme of each (group, bucket) come from one window, so
-    # the input is scanned once; the per-bucket table is then tiny.
+    # Rank, count and extreme of each (group, bucket) come from one window. The
+    # ranked rows and the small per-bucket table both read it, so callers whose
+    # input is costly write it first.
     part = Window.partitionBy(*keys, *bcols)
     extra_cols = {"_count": F.count(F.lit(1)).over(part)}
     if last_as:
         extra_cols["_last"] = F.max(order_cols[0]).over(part)
     in_bucket = b.withColumn("_rank", F.row_number().over(part.orderBy(*order_cols))).withColumns(extra_cols)
-    counts = in_bucket.where(F.col("_rank") == 1).select(*keys, *bcols, *extra_cols.keys())
-    group = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    extra = [F.max("_last").over(group).alias(last_as)] if last_as else []
-    offsets = counts.select(
-        *keys,
-        *bcols,
-        F.coalesce(
-            F.sum("_count").over(group.orderBy(*bcols).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-        F.sum("_count").over(group).alias(N_ROWS),
-        *extra,
-    )
+    firsts = in_bucket.where(F.col("_rank") == 1)
+    totals = {N_ROWS: F.sum("_count")} | ({last_as: F.max("_last")} if last_as else {})
+    if ranges is None:
+        offsets = _summed_before(firsts.select(*keys, *bcols, *extra_cols), keys, bcols, totals)
+    else:
+        counts = firsts.select(*keys, *bcols, *extra_cols, ranges.alias("_range"))
+        wide = counts.groupBy(*keys, "_range").agg(F.sum("_count").alias("_count"), *([F.max("_last").alias("_last")] if last_as else []))
+        wide = _summed_before(wide, keys, ["_range"], totals).withColumnRenamed("_offset", "_before")
+        inner = _summed_before(counts, [*keys, "_range"], bcols, {}).join(wide, [*keys, "_range"])
+        offsets = inner.withColumn("_offset", F.col("_offset") + F.col("_before")).drop("_range", "_before")
     in_bucket = in_bucket.drop(*extra_cols.keys())
     # A sort-merge join on (group, bucket): the ranked rows are already
     # partitioned and sorted that way by their window, so only the small
@@ -89,6 +91,13 @@ def with_positions(
     return out.withColumn(POS, (F.col("_offset") + F.col("_rank")).cast("bigint")).drop(*bcols, "_rank", "_offset")
 
 
+def _summed_before(counts: DataFrame, keys: list[str], order: list[str], totals: dict) -> DataFrame:
+    """For each row the sum (`_offset`) of `_count` over the earlier rows of its group, and totals of the group."""
+    group = Window.partitionBy(*keys)
+    earlier = F.sum("_count").over(group.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    return counts.select(*keys, *order, F.coalesce(earlier, F.lit(0)).alias("_offset"), *[total.over(group).alias(name) for name, total in totals.items()])
+
+
 def with_lookback(df: DataFrame, lookback: int, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Assign each positioned row to chunk `(pos - 1) // chunk_rows` and copy
     the last `lookback` rows of every chunk into the next chunk with

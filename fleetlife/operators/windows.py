@@ -21,6 +21,8 @@ from fleetlife import config
 from fleetlife.operators.sequence import CHUNK_ROWS, CONTEXT, N_ROWS, POS, chunk_window, with_lookback, with_positions
 
 UNIT_ID_BUCKET = 1 << 16
+# Units whose windows are numbered by one task.
+UNITS_PER_RANGE = 1_024
 
 
 def training_windows(
@@ -113,6 +115,7 @@ def validation_split(windows: DataFrame, fraction: float = config.VALIDATION_FRA
         unit_keys=("dataset",),
         order=["unit_id", "end_cycle"],
         buckets=[F.col("unit_id"), F.floor(F.col("end_cycle") / F.lit(4096))],
+        ranges=F.floor(F.col("unit_id") / F.lit(UNITS_PER_RANGE)),
     )
     keep = Decimal(str(1 - fraction))
     cut = F.floor(F.col(N_ROWS).cast("decimal(20,0)") * F.lit(keep))

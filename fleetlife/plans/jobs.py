@@ -32,6 +32,12 @@ def telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curate(tables.load(spark, tables_dir, tables.ENGINE_CYCLES))
 
 
+def model_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The curated columns that features are made of, written once for jobs that read them several times."""
+    used = telemetry(spark, tables_dir).select(*config.ROW_KEYS, *config.SETTINGS, *config.KEPT_SENSORS)
+    return stores.write_and_read(used, new_work_dir(spark, "model_telemetry"))
+
+
 def text_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Telemetry of the archived text datasets, parsed from their lines."""
     rows, _ = text.parse_cycle_text(tables.load(spark, tables_dir, tables.CYCLE_TEXT_LINES))
@@ -56,11 +62,11 @@ def upload_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _features(spark, tables_dir, **kw):
-    return prepare_features(telemetry(spark, tables_dir), **kw)
+    return prepare_features(model_telemetry(spark, tables_dir), **kw)
 
 
 def _scaler(spark, tables_dir):
-    return fit_scaler(telemetry(spark, tables_dir))
+    return fit_scaler(model_telemetry(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- ingestion and parsing
@@ -175,7 +181,7 @@ def add_rul_labels(spark: SparkSession, tables_dir: str, cap: int = config.RUL_C
 
 
 def rolling_sensor_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = telemetry(spark, tables_dir).select(*config.ROW_KEYS, *config.KEPT_SENSORS)
+    base = model_telemetry(spark, tables_dir).select(*config.ROW_KEYS, *config.KEPT_SENSORS)
     return rolling_features(base).select(*config.ROW_KEYS, *config.rolling_columns())
 
 
@@ -198,7 +204,7 @@ def training_windows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def last_windows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tele = telemetry(spark, tables_dir)
+    tele = model_telemetry(spark, tables_dir)
     feats = tail_features(tele, fit_scaler(tele), tail=config.WINDOW_LENGTH)
     return last_windows(feats).select("dataset", "unit_id", "end_cycle", "n_real", "window")
 
@@ -254,7 +260,7 @@ def predict_rul_reference_model(spark: SparkSession, tables_dir: str) -> DataFra
 
 def score_test_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score each typed test unit's last window and label it; the labels report is exported."""
-    tele = telemetry(spark, tables_dir)
+    tele = model_telemetry(spark, tables_dir)
     feats = tail_features(tele, fit_scaler(tele), tail=config.WINDOW_LENGTH)
     path = new_work_dir(spark, "scored_test_units")
     out = stores.write_and_read(scoring.score_units(feats, truth(spark, tables_dir)), f"{path}/scored")
@@ -290,7 +296,7 @@ def score_fleet(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upload_fleet_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     scaler = _scaler(spark, tables_dir)
     scored, _ = scoring.score_fleet(upload_lines(spark, tables_dir), upload_requests(spark, tables_dir), scaler)
-    return scoring.upload_fleet_summary(scored)
+    return scoring.upload_fleet_summary(stores.write_and_read(scored, new_work_dir(spark, "scored_uploads")))
 
 
 # ---------------------------------------------------------------- evaluation of stored runs
@@ -400,13 +406,13 @@ def score_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fit_linear_rul_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     from fleetlife.plans.training import fit_mllib_models
 
-    return fit_mllib_models(spark, telemetry(spark, tables_dir), truth(spark, tables_dir), "linear")
+    return fit_mllib_models(spark, model_telemetry(spark, tables_dir), truth(spark, tables_dir), "linear")
 
 
 def fit_gbt_rul_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     from fleetlife.plans.training import fit_mllib_models
 
-    return fit_mllib_models(spark, telemetry(spark, tables_dir), truth(spark, tables_dir), "gbt")
+    return fit_mllib_models(spark, model_telemetry(spark, tables_dir), truth(spark, tables_dir), "gbt")
 
 
 def run_all_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -453,14 +459,14 @@ def _lstm_config(max_epochs: int):
 def fit_lstm_rul_model(spark: SparkSession, tables_dir: str, max_epochs: int = NETWORK_MAX_EPOCHS) -> DataFrame:
     from fleetlife.plans.training import fit_lstm_models
 
-    results, _, _ = fit_lstm_models(spark, telemetry(spark, tables_dir), truth(spark, tables_dir), cfg=_lstm_config(max_epochs))
+    results, _, _ = fit_lstm_models(spark, model_telemetry(spark, tables_dir), truth(spark, tables_dir), cfg=_lstm_config(max_epochs))
     return results.select("dataset", "n_train", "n_validation", "baseline_rmse", "val_rmse", "test_rmse", "n_parameters", "epochs_run")
 
 
 def training_history(spark: SparkSession, tables_dir: str, max_epochs: int = NETWORK_MAX_EPOCHS) -> DataFrame:
     from fleetlife.plans.training import fit_lstm_models
 
-    _, history, _ = fit_lstm_models(spark, telemetry(spark, tables_dir), truth(spark, tables_dir), cfg=_lstm_config(max_epochs))
+    _, history, _ = fit_lstm_models(spark, model_telemetry(spark, tables_dir), truth(spark, tables_dir), cfg=_lstm_config(max_epochs))
     return history
 
 
@@ -470,7 +476,7 @@ def predict_rul_stored_model(spark: SparkSession, tables_dir: str, max_epochs: i
     from fleetlife.plans.training import fit_lstm_models, model_windows
 
     cfg = _lstm_config(max_epochs)
-    tele, t = telemetry(spark, tables_dir), truth(spark, tables_dir)
+    tele, t = model_telemetry(spark, tables_dir), truth(spark, tables_dir)
     _, _, store = fit_lstm_models(spark, tele, t, cfg=cfg)
     weights = {ds: store.load(ds)["arrays"] for ds in TYPED_DATASETS}
     windows, _ = model_windows(tele, t, new_work_dir(spark, "stored_model_windows"))
