@@ -46,3 +46,10 @@ def test_rolling_windows_are_partitioned_by_unit_keys(spark, small_dir):
 def test_offsets_join_does_not_broadcast_telemetry(spark, small_dir):
     plan = _plan(jobs.rolling_sensor_features(spark, small_dir))
     assert "SortMergeJoin" in plan
+
+
+@pytest.mark.parametrize("job", [jobs.rolling_sensor_features, jobs.last_windows_job], ids=["rolling", "last_windows"])
+def test_landing_telemetry_is_read_before_the_plan_only(spark, small_dir, job):
+    """The curated rows are written once; the plan itself reads that copy, not the deliveries."""
+    files = job(spark, small_dir).inputFiles()
+    assert files and all("engine_cycles" not in f for f in files)

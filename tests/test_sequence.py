@@ -11,6 +11,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlife.operators.features import add_rolling
 from fleetlife.operators.sequence import with_positions
@@ -97,3 +98,13 @@ def test_validation_split_holds_out_the_last_share(spark):
     assert [p for p, *_ in got] == list(range(20))
     assert [v for *_, v in got] == [False] * 17 + [True] * 3
     assert [(u, c) for _, u, c, _ in got] == sorted((u, c) for _, u, c in keys)
+
+
+def test_positions_summed_in_ranges_equal_plain_positions(spark):
+    rows = [(g, unit, cycle) for g in "ab" for unit in range(0, 40, 3) for cycle in range(1, 2 + unit % 5)]
+    df = spark.createDataFrame(rows, "g string, unit long, cycle long").repartition(3)
+    found = with_positions(df, unit_keys=("g",), order=["unit", "cycle"], buckets=[F.col("unit")], ranges=F.floor(F.col("unit") / 10), last_as="last")
+    per_group = len(rows) // 2
+    expected = {row: i % per_group + 1 for i, row in enumerate(sorted(rows))}
+    assert {(r.g, r.unit, r.cycle): r.pos for r in found.collect()} == expected
+    assert {(r.n_rows, r["last"]) for r in found.collect()} == {(per_group, 39)}
