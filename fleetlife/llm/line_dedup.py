@@ -26,7 +26,8 @@ from fleetlife.session import new_work_dir
 from fleetlife.sources.stores import write_and_read
 
 MAX_EDITS = 2
-# Shorter lines stay as they are: they recur by chance in clean text.
+# Shorter lines are not compared by edits, and as they recur by chance in clean
+# text, an exact repeat goes only along with the long lines next to it.
 MIN_CHARS = 24
 
 
@@ -40,7 +41,8 @@ def long_lines(text: str | None) -> list[str]:
 
 
 def distinct_line_hashes(texts: pd.Series) -> pd.Series:
-    return pd.Series([[line_hash(line) for line in set(long_lines(t))] for t in texts])
+    """The hashes of all lines of each text, short ones too, but not blank ones."""
+    return pd.Series([[line_hash(line) for line in set(map(str.strip, (t or "").split("\n"))) if line] for t in texts])
 
 
 def segments(length: int, edits: int) -> list[tuple[int, int]]:
@@ -189,19 +191,40 @@ def near_earlier_lines(docs: DataFrame, firsts: DataFrame, edits: int) -> DataFr
     return grouped.mapInPandas(compare, "id long").distinct()
 
 
+def going(lines: list[str], repeated: list[bool]) -> list[bool]:
+    """Which lines go: long ones that are repeated, and repeated or blank short ones if the nearest long lines on both sides go.
+
+    Short lines before the first long line or after the last have one such
+    neighbour. A text of short lines only goes if all of them are repeated.
+    """
+    long = [len(line) >= MIN_CHARS for line in lines]
+    if not any(long):
+        return [any(repeated) and all(again or not line for line, again in zip(lines, repeated))] * len(lines)
+    gone = [again or not line for line, again in zip(lines, repeated)]
+    for order in (range(len(lines)), range(len(lines) - 1, -1, -1)):
+        neighbour = True
+        for i in order:
+            if long[i]:
+                neighbour = repeated[i]
+            elif not neighbour:
+                gone[i] = False
+    return gone
+
+
 def without_lines(text: str | None, gone: np.ndarray | None) -> tuple[str | None, int, int]:
     """The text without the lines whose hashes are `gone` and without repeats of its own lines; lines before, lines removed."""
     if text is None:
         return None, 0, 0
-    seen, kept, lines = set() if gone is None else set(gone.tolist()), [], text.split("\n")
-    for line in lines:
-        bare = line.strip()
-        if len(bare) >= MIN_CHARS:
-            own = line_hash(bare)
-            if own in seen:
-                continue
+    seen, repeated, lines = set() if gone is None else set(gone.tolist()), [], text.split("\n")
+    bare = [line.strip() for line in lines]
+    for line in bare:
+        own = line_hash(line) if line else None
+        repeated.append(own in seen)
+        if line:
             seen.add(own)
-        kept.append(line)
+    if not any(repeated):
+        return text, len(lines), 0
+    kept = [line for line, drop in zip(lines, going(bare, repeated)) if not drop]
     return text if len(kept) == len(lines) else "\n".join(kept), len(lines), len(lines) - len(kept)
 
 
@@ -210,10 +233,11 @@ def remove_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
 
     A line goes if an equal line stands before it, or if a line within `edits`
     edits occurs first in an earlier document (in the same document: has the
-    smaller hash). Documents are ordered by doc_id, those without an id last;
-    rows that share an id are one document. Lines under 24 characters stay.
-    Null texts stay null; a text may end up empty. `lines` replaces a column of
-    that name.
+    smaller hash). Lines under 24 characters go only if an equal line stands
+    before them and the long lines next to them go too, so a copy goes whole.
+    Documents are ordered by doc_id, those without an id last; rows that share
+    an id are one document. Null texts stay null; a text may end up empty.
+    `lines` replaces a column of that name.
     """
     spark, columns = docs.sparkSession, [c for c in docs.columns if c != "lines"]
     hashes = F.pandas_udf(distinct_line_hashes, "array<long>")

@@ -59,6 +59,18 @@ def test_repeats_go_and_first_texts_stay(odd_docs):
         assert len(texts[2]) < 60 and len(texts[None]) < 60 and texts[5] is None and texts[6] == "" and texts[8] == "short"
 
 
+def test_short_lines_go_with_the_long_lines_next_to_them(spark):
+    a, b, c, d = (prose(i, 12) for i in range(20, 24))
+    texts = {
+        1: f"Title.\n{a}\n\nYes.\n{b}\nThe end.", 2: f"Title.\n{a}\n\nYes.\n{b}\nThe end.", 3: f"Title.\n{c}\nYes.\n{d}",
+        4: f"{prose(24, 12)}\nYes.\n{a}\nThe end.", 5: "Yes.\nThe end.", 6: "Yes.\nNo.", 7: f"New.\n{a}",
+    }
+    found = {r.doc_id: r for r in line_dedup.remove_repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    left = {2: "", 4: f"{prose(24, 12)}\nYes.", 5: "", 7: "New."}
+    assert {i: r.text for i, r in found.items()} == texts | left
+    assert found[2].lines.n_removed == 6 and found[3].lines.n_removed == 0
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng, texts = random.Random(5), []
     for group in range(12):
