@@ -1,87 +1,121 @@
 """Remove passages that an earlier document has already, by sliding spans of sentences.
 
-Every run of a few consecutive sentences is hashed, starting at each sentence in
-turn. A run that also stands in an earlier document, or earlier in the same one,
-is a repeat, and every sentence under a repeat is removed. The first document
-that has a passage keeps it.
+Texts are cut into pieces after each sentence and after every word whose hash
+meets a condition, so equal passages are cut alike wherever they stand. Every run
+of a few consecutive pieces is hashed, starting at each piece in turn. A run that
+also stands in an earlier document, or earlier in the same one, is a repeat, and
+every piece under a repeat is removed. The first document that has a passage
+keeps it.
 """
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.llm.repeats import seen_before
 from fleetlife.llm.shingles import running_sums, runs_between
-from fleetlife.llm.textops import doc_order, limit_batches
+from fleetlife.llm.textops import doc_order, limit_batches, mix64
 from fleetlife.session import new_work_dir
 from fleetlife.sources.stores import write_and_read
 
-# A run has at least so many sentences and words. A longer sentence counts as
-# several, so text without full stops has runs as well.
-RUN_SENTENCES, RUN_WORDS, SENTENCE_WORDS = 3, 15, 12
-
-SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+")
-PART = re.compile(r"\s*(?:\S+\s*){1,%d}" % SENTENCE_WORDS)
-
-
-def sentences(text: str) -> tuple[list[str], list[list[str]]]:
-    """A text cut into sentences, which add up to it, and the words of each."""
-    parts, words = [], []
-    for sentence in SENTENCE.findall(text):
-        own = sentence.split()
-        if len(own) <= SENTENCE_WORDS:
-            parts.append(sentence)
-            words.append(own)
-        else:
-            parts += PART.findall(sentence)
-            words += [own[i : i + SENTENCE_WORDS] for i in range(0, len(own), SENTENCE_WORDS)]
-    return parts, words
-
-
-def runs(words: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of the run that starts at each sentence, and where it ends; sentences too near the end start none."""
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(" ".join(w)) for w in words), np.uint64, len(words))
-    sums = running_sums(hashes)
-    lengths = np.append(0, np.cumsum([len(w) for w in words], dtype=np.int64))
-    starts = np.arange(len(words))
-    ends = np.maximum(np.searchsorted(lengths, lengths[:-1] + RUN_WORDS), starts + RUN_SENTENCES)
-    starts = starts[ends <= len(words)]
+# In scripts without spaces each character is a word of its own, but counts for
+# less: lengths are in quarters of a word.
+WORD, IDEOGRAPH, LETTER, END, SPACE = 4, 2, 1, 8, 16
+# A run has at least so many pieces and quarters of a word, a piece at most so many quarters.
+RUN_PIECES, RUN_LENGTH, PIECE_LENGTH = 3, 15 * WORD, 12 * WORD
+
+
+def character_kinds() -> np.ndarray:
+    kinds = np.full(0x110000, WORD, np.uint8)
+    for first, last in ((0x3005, 0x3007), (0x3040, 0x30FF), (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF)):
+        kinds[first : last + 1] = IDEOGRAPH
+    for first, last in ((0x0E00, 0x0EFF), (0x0F00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF)):  # Thai and Lao, Tibetan, Burmese, Khmer
+        kinds[first : last + 1] = LETTER
+    kinds[[ord(c) for c in ".!?。．！？｡؟۔।॥።။៕།"]] = END
+    kinds[[i for i in range(0x3001) if chr(i).isspace()]] = SPACE
+    return kinds
+
+
+KINDS = character_kinds()
+
+
+def pieces(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where the pieces of a text start, as characters and as words, with the end of the last; the hashes and lengths of the words."""
+    codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+    kinds = KINDS[codes]
+    inked = np.flatnonzero(kinds != SPACE)
+    if not len(inked):
+        return np.array([0, len(text)]), np.zeros(2, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    feeds, kinds, codes = np.flatnonzero(codes == ord("\n")), kinds[inked], codes[inked]
+    alone, end = kinds < WORD, kinds == END
+    starts = np.append(True, (np.diff(inked) > 1) | alone[1:] | ((alone | end)[:-1] & ~end[1:]))
+    first = np.flatnonzero(starts)
+    bounds = np.append(first, len(inked))
+    hashes = runs_between(running_sums(mix64(codes.astype(np.uint64) + np.uint64(1))), first, bounds[1:])
+    lengths = np.minimum(kinds[first], WORD).astype(np.int64)
+    # The rarer cuts between short words keep pieces about equally long in all scripts.
+    cut = (hashes & (16 // lengths - 1).astype(np.uint64)) == 0
+    cut |= end[bounds[1:] - 1]
+    lines = np.searchsorted(inked[first], feeds)
+    cut[lines[lines > 0] - 1] = True
+    # Pieces that are still too long are cut at equal distances from the last cut.
+    ends = np.cumsum(lengths)
+    before = ends - lengths
+    origin = before[np.maximum.accumulate(np.where(np.append(True, cut[:-1]), np.arange(len(cut)), 0))]
+    cut |= (ends - origin) // PIECE_LENGTH > (before - origin) // PIECE_LENGTH
+    cut[-1] = True
+    words = np.append(0, np.flatnonzero(cut) + 1)
+    return np.concatenate([[0], inked[first[words[1:-1]]], [len(text)]]), words, hashes, lengths
+
+
+def runs(words: np.ndarray, hashes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of each run of pieces, and where it starts and ends; one run starts at each piece, and one ends with the text."""
+    n, sums = len(words) - 1, np.append(0, np.cumsum(lengths))[words]
+    starts = np.arange(n)
+    ends = np.maximum(np.searchsorted(sums, sums[:-1] + RUN_LENGTH), starts + RUN_PIECES)
+    starts = starts[ends <= n]
     ends = ends[: len(starts)]
-    return runs_between(sums, starts, ends).view(np.int64), ends
+    if len(ends) and ends[-1] < n:
+        last = min(np.searchsorted(sums, sums[-1] - RUN_LENGTH, "right") - 1, n - RUN_PIECES)
+        starts, ends = np.append(starts, last), np.append(ends, n)
+    return runs_between(running_sums(hashes), words[starts], words[ends]).view(np.int64), starts, ends
 
 
 def run_hashes(texts: pd.Series) -> pd.Series:
-    return pd.Series([np.unique(runs(sentences(t or "")[1])[0]) for t in texts])
+    return pd.Series([np.unique(runs(*pieces(t or "")[1:])[0]) for t in texts])
 
 
 def without_repeats(text: str | None, seen: np.ndarray | None) -> tuple[str | None, int, int, int]:
-    """The text without sentences under repeated runs; how many sentences it had, and the sentences and words removed."""
+    """The text without pieces under repeated runs; how many pieces it had, and the pieces and words removed."""
     if not text:
         return text, 0, 0, 0
-    parts, words = sentences(text)
-    hashes, ends = runs(words)
+    places, words, word_hashes, lengths = pieces(text)
+    hashes, starts, ends = runs(words, word_hashes, lengths)
     repeated = np.ones(len(hashes), bool)
     repeated[np.unique(hashes, return_index=True)[1]] = False
     if seen is not None:
         repeated |= np.isin(hashes, seen)
-    depth = np.zeros(len(parts) + 1, np.int64)
-    np.add.at(depth, np.flatnonzero(repeated), 1)
+    if not repeated.any():
+        return text, len(words) - 1, 0, 0
+    depth = np.zeros(len(words), np.int64)
+    np.add.at(depth, starts[repeated], 1)
     np.add.at(depth, ends[repeated], -1)
     gone = np.cumsum(depth[:-1]) > 0
-    kept = "".join(part for part, drop in zip(parts, gone) if not drop)
-    return kept, len(parts), int(gone.sum()), sum(len(w) for w, drop in zip(words, gone) if drop)
+    kept = "".join(text[places[i] : places[i + 1]] for i in np.flatnonzero(~gone))
+    return kept, len(gone), int(gone.sum()), int(lengths[np.repeat(gone, np.diff(words))].sum()) // WORD
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Return the documents with the repeated passages cut out of `text`, and `repeats`,
     a struct of n_sentences, n_removed, words_removed and first_docs.
 
+    n_sentences and n_removed count the pieces into which sentences are cut. Two
+    ideographs or kana, or four letters of another script without spaces, count
+    as a word.
+
     first_docs lists the documents that keep the removed passages (their first
     ones; the document itself is not listed). Documents count as earlier by
     doc_id, those without an id last; rows that share an id are one document.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +60,22 @@ def test_repeats_go_and_first_texts_stay(odd_docs):
         assert len(texts[2]) < 60 and len(texts[None]) < 60 and texts[5] is None and texts[6] == "" and texts[8] == "short"
 
 
+def test_passages_are_found_at_any_offset_and_in_scripts_without_spaces():
+    """The Chinese texts are random characters, made up for the test."""
+    rng = random.Random(8)
+    chinese = ["".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(200)) for _ in range(3)]
+    stopped = "。".join(chinese[0][i : i + 20] for i in range(0, 200, 20))
+    english = [prose(seed, 80).replace(".", "") for seed in (30, 31, 32)]
+    for passage, other, third, words in ((*english, 80), (*chinese, 100), (stopped, *chinese[1:], 100)):
+        space = " " if " " in passage else ""
+        for n in range(13):
+            before = space.join((third.split() if space else third)[: 5 + n])
+            seen = substring_dedup.run_hashes(pd.Series([other + space + passage]))[0]
+            text, _, _, removed = substring_dedup.without_repeats(before + space + passage, seen)
+            assert removed >= words - 12 and text.startswith(before)
+            assert substring_dedup.without_repeats(other + space + passage, seen)[0] == ""
+
+
 def test_short_lines_go_with_the_long_lines_next_to_them(spark):
     a, b, c, d = (prose(i, 12) for i in range(20, 24))
     texts = {
