@@ -1,6 +1,6 @@
 """URL filter: a weighted vocabulary searched with an Aho-Corasick automaton.
 
-One pass over a URL's host and path finds every term of the vocabulary. A term counts where no
+One pass over the whole URL finds every term of the vocabulary. A term counts where no
 letter or digit touches it, so `bet` is found in `free-bet.com` and not in
 `alphabet.org`. One strict term rejects a URL; soft terms reject it when
 several different ones occur. Host rules decide first where one fits.
@@ -90,7 +90,7 @@ def filter_urls(
         fits = ((host == rule_host) | host.endswith("." + rule_host)) & path.startswith(rule_path)
         rule = F.when(fits, rule_host + rule_path).otherwise(rule)
         verdict = F.when(fits, rule_verdict).otherwise(verdict)
-    found = pages.withColumn("judged", hits(lower_ascii(F.concat(host, path))))
+    found = pages.withColumn("judged", hits(lower_ascii(F.coalesce(F.col(url), F.lit("")))))
     n_strict, n_soft = F.col("judged.n_strict"), F.col("judged.n_soft")
     by_terms = F.when((n_strict > 0) | (n_soft >= soft_hits), "block").otherwise("allow")
     return found.withColumn(

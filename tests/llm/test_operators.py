@@ -201,7 +201,8 @@ def test_urls(spark):
         "https://a.OK.net/en/1?q": ("a.ok.net", "/en/1", "ok.net/en/", "allow"), "http://ok.net": ("ok.net", "", None, "allow"),
         "http://b.net/x": ("b.net", "/x", "net/", "block"), "http://free-bets.org/": ("free-bets.org", "/", None, "block"),
         "http://alphabet.org/freedom": ("alphabet.org", "/freedom", None, "allow"), "http://casino.org": ("casino.org", "", None, "block"),
-        "no-scheme.net/": ("", "", None, "allow"), None: ("", "", None, "allow"),
+        "http://find.org/s?q=Porn": ("find.org", "/s", None, "block"), "http://find.org/#casino": ("find.org", "/", None, "block"),
+        "casino.org/x": ("", "", None, "block"), "no-scheme.net/": ("", "", None, "allow"), None: ("", "", None, "allow"),
     }
     found = url_filter.filter_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules=rules).collect()
     assert {r.url: (r.judged.host, r.judged.path, r.judged.rule, r.judged.verdict) for r in found} == urls
