@@ -6,10 +6,12 @@ whole table and returns one row per document or page.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlife.llm import decontamination, edited_texts, fingerprints, language_id, line_dedup, mixing, near_dedup, quality, substring_dedup, toxicity, url_filter
+from fleetlife.llm import decontamination, edited_texts, fingerprints, jaccard_join, language_id, line_dedup, mixing, near_dedup, quality, substring_dedup, tokenizer_alignment, toxicity, url_filter
 from fleetlife.llm.textops import doc_order
 from fleetlife.session import cut_lineage, new_work_dir
 from fleetlife.sources.stores import write_and_read
@@ -78,6 +80,22 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_dedup.group_near_duplicates(load(spark, tables_dir, "documents").select("doc_id", "text"))
 
 
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are connected by a similarity of four fifths or more."""
+    return jaccard_join.join_similar(load(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer align in every document.
+
+    Their files lie in the folder `tokenizers`, by default the one that the
+    environment variable TOKENIZER_DIR names.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    docs = load(spark, tables_dir, "documents").select("doc_id", "text")
+    return tokenizer_alignment.align_tokenizers(docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+
+
 def unrepeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one has, and which documents keep them."""
     docs = load(spark, tables_dir, "documents").select("doc_id", "text")
