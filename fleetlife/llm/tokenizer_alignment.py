@@ -45,7 +45,9 @@ from fleetlife.session import new_work_dir
 from fleetlife.sources.stores import write_and_read
 
 # Words in a block, parts by first id, and runs that are merged at a time.
-BLOCK_WORDS, PARTS, FAN_IN = 2_000_000, 64, 64
+BLOCK_WORDS, PARTS, FAN_IN = 1_000_000, 64, 64
+# Words whose pairs are sorted together.
+SORTED_WORDS = 200_000
 NO_ID = 2**63 - 1
 
 RESULT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
@@ -87,8 +89,8 @@ class Aligner:
         numbers = [str(i) for i in range(max(len(self.bytes_a), len(self.bytes_b)))]
         self.ended = {end: np.array([n + end for n in numbers], object) for end in ",|;"}
 
-    def align(self, words: list[str]) -> tuple[np.ndarray, list[np.ndarray], list[str]]:
-        """Per word the row (known, n_a, n_b, n_groups, n_links), its linked pairs of ids and its groups as text."""
+    def align(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
+        """Per word the row (known, n_a, n_b, n_groups, n_links) and its groups as text; the linked pairs of ids of all words in turn."""
         spaced = [" " + w for w in words]
         a = [e.ids for e in self.a.encode_batch_fast(spaced, add_special_tokens=False)]
         b = self.b.encode(words, num_threads=1)
@@ -120,7 +122,7 @@ class Aligner:
 
         groups = np.append(0, np.searchsorted(both, np.cumsum(sizes), "right"))
         links = np.append(0, np.cumsum(in_a * in_b))[groups]
-        return np.stack([known, n_a, n_b, np.diff(groups), np.diff(links)], axis=1), np.split(pairs, links[1:-1]), texts
+        return np.stack([known, n_a, n_b, np.diff(groups), np.diff(links)], axis=1), pairs, texts
 
 
 @lru_cache(maxsize=1)
@@ -159,7 +161,7 @@ class Block:
             counts, pairs, shown = self.aligner.align(fresh)
             self.places.update(zip(fresh, range(len(self.places), len(self.places) + len(fresh))))
             self.counts = np.concatenate([self.counts, counts])
-            self.pairs += pairs
+            self.pairs.append(pairs)
             self.texts += shown
         places = np.fromiter(map(self.places.__getitem__, words), np.int32, len(words))
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
@@ -184,11 +186,15 @@ class Block:
         keys, pairs = np.unique(np.concatenate([np.zeros(0, np.int64), *self.pairs]), return_inverse=True)
         links = self.counts[:, 4]
         first = np.cumsum(links) - links
+        places = np.append(0, np.cumsum(sizes))
+        cuts = np.unique(np.append(np.searchsorted(places, np.arange(0, len(words), SORTED_WORDS)), len(sizes))).tolist()
+        n_docs = np.zeros(len(keys), np.int64)
         # Each document counts once for each of its pairs.
-        held = np.unique(np.repeat(np.arange(len(sizes)), sizes) * len(links) + words)
-        doc, word = held // max(1, len(links)), held % max(1, len(links))
-        held = np.unique(np.repeat(doc, links[word]) * len(keys) + pairs[ranges(first[word], links[word])])
-        n_docs = np.bincount(held % max(1, len(keys)), minlength=len(keys))
+        for i, j in zip(cuts, cuts[1:]):
+            held = np.unique(np.repeat(np.arange(j - i), sizes[i:j]) * len(links) + words[places[i] : places[j]])
+            doc, word = np.divmod(held, len(links))
+            held = np.unique(np.repeat(doc, links[word]) * len(keys) + pairs[ranges(first[word], links[word])])
+            n_docs += np.bincount(held % len(keys), minlength=len(keys))
         part = keys // len(self.aligner.bytes_b) % PARTS
         for i in range(PARTS):
             if len(mine := np.flatnonzero(part == i)):
@@ -278,7 +284,8 @@ def token_pairs(docs: DataFrame, byte_bpe: str, pieces: str) -> DataFrame:
         for keys, counts in (unpacked(data) for batch in batches for data in batch["data"]):
             yield pd.DataFrame({"a": keys // side, "b": keys % side, "documents": counts >> 1, "best": counts & 1 == 1})
 
-    return merge_pair_runs(runs, side)[0].mapInPandas(rows, "a long, b long, documents long, best boolean")
+    # A word of texts that are left out brings pairs that no document holds.
+    return merge_pair_runs(runs, side)[0].mapInPandas(rows, "a long, b long, documents long, best boolean").where("documents > 0")
 
 
 def align_tokenizers(docs: DataFrame, byte_bpe: str, pieces: str) -> DataFrame:
