@@ -81,6 +81,28 @@ f AS (
 
 PREPARED_FEATURES_SQL = PREPARED_CTE + f"SELECT dataset, split, unit_id, time_cycles, rul, {', '.join(config.FEATURES)} FROM f"
 
+_MEANS = " UNION ALL ".join(
+    f"SELECT dataset, split, unit_id, time_cycles, '{s}' AS sensor, {i} AS number, {s}_roll_mean AS y FROM f WHERE pos > n_rows - 30"
+    for i, s in zip(config.KEPT_SENSOR_IDS, config.KEPT_SENSORS)
+)
+
+# Slope of each sensor over the last 30 rows of each unit, from centred points.
+SENSOR_TREND_SQL = PREPARED_CTE + f""",
+p AS ({_MEANS}),
+c AS (
+  SELECT *, time_cycles - avg(time_cycles) FILTER (WHERE y IS NOT NULL) OVER u AS dx, y - avg(y) OVER u AS dy
+  FROM p WINDOW u AS (PARTITION BY dataset, split, unit_id, sensor)
+),
+s AS (
+  SELECT dataset, split, unit_id, sensor, number, count(y) AS points,
+         CASE WHEN count(y) > 1 THEN round(sum(dx * dy) / sum(dx * dx) FILTER (WHERE y IS NOT NULL), 9) END AS slope
+  FROM c GROUP BY ALL
+)
+SELECT dataset, split, unit_id, sensor, points, slope,
+       row_number() OVER (PARTITION BY dataset, split, unit_id ORDER BY abs(slope) DESC NULLS LAST, number) AS rank
+FROM s
+"""
+
 _ROW_LIST = "[" + ", ".join(config.FEATURES) + "]"
 _ZERO_ROW = "[" + ", ".join("0.0::DOUBLE" for _ in config.FEATURES) + "]"
 

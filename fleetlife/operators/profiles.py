@@ -8,7 +8,7 @@ any other key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlife import config
@@ -140,3 +140,22 @@ def first_samples(df: DataFrame, n: int, offset: int = 0, order=("sample_index",
     w = Window.partitionBy(*group).orderBy(*order)
     ranked = df.withColumn("position", F.row_number().over(w).cast("bigint"))
     return ranked.where((F.col("position") > offset) & (F.col("position") <= offset + n))
+
+
+def sensor_trends(tails: DataFrame, sensors=config.KEPT_SENSORS) -> DataFrame:
+    """Least-squares slope of each sensor's rolling mean over the given rows of each unit, steepest first.
+
+    `tails` has the row keys and the scaled rolling means of each unit's recent
+    rows. Slopes are per cycle, so a gap counts its missing cycles; rows without a
+    value are left out, and fewer than two points have no slope. A unit's sensors
+    are ranked by the size of the slope, those without one last, ties by number.
+    """
+    unit = list(config.UNIT_KEYS)
+    means = tails.select(*unit, F.col("time_cycles").cast("double").alias("x"), *[F.col(f"{s}_roll_mean").alias(s) for s in sensors])
+    points = means.unpivot([*unit, "x"], list(sensors), "sensor", "y")
+    # Adding 0.0 turns a rounded -0.0 into 0.0.
+    slope = F.when(F.count("y") > 1, F.round(F.regr_slope("y", "x"), 9) + F.lit(0.0))
+    trends = points.groupBy(*unit, "sensor").agg(F.count("y").alias("points"), slope.alias("slope"))
+    number = F.substring_index("sensor", "_", -1).cast("int")
+    steepest = Window.partitionBy(*unit).orderBy(F.abs("slope").desc_nulls_last(), number)
+    return trends.withColumn("rank", F.row_number().over(steepest).cast("int"))

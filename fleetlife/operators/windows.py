@@ -58,14 +58,14 @@ def window_ends(prepared: DataFrame, length: int = config.WINDOW_LENGTH) -> Data
 
 
 def with_validation_flags(prepared: DataFrame, fraction: float = config.VALIDATION_FRACTION, length: int = config.WINDOW_LENGTH) -> DataFrame:
-    """Train rows of `prepared` with `is_validation` of the window ending at each row.
+    """Train rows of `prepared` with `is_validation` and `position` of the window ending at each row.
 
     The flags come from `validation_split` over the window keys and are joined
     to the feature rows, so `training_windows(..., carry=["is_validation"])`
     labels windows without shuffling the 30-row windows themselves.
     """
     flags = validation_split(window_ends(prepared, length), fraction)
-    flags = flags.select("dataset", "unit_id", F.col("end_cycle").alias(config.ORDER_COL), "is_validation")
+    flags = flags.select("dataset", "unit_id", F.col("end_cycle").alias(config.ORDER_COL), "is_validation", "position")
     return prepared.where(F.col("split") == "train").join(flags, ["dataset", "unit_id", config.ORDER_COL], "left")
 
 

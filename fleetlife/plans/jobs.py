@@ -172,6 +172,14 @@ def upload_range_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return data_checks.readings_out_of_range(rows, resolution.where(F.col("outcome") == "ok"), bounds)
 
 
+def sensor_health_trend(spark: SparkSession, tables_dir: str, rows: int = config.WINDOW_LENGTH) -> DataFrame:
+    """How each kept sensor of each unit moved over its last rows, to show which one drives a low predicted life."""
+    tele = model_telemetry(spark, tables_dir)
+    scaler = stores.write_and_read(fit_scaler(tele), new_work_dir(spark, "trend_scaler"))
+    tails = [tail_features(tele, scaler, tail=rows, split=split) for split in ("train", "test")]
+    return profiles.sensor_trends(tails[0].unionByName(tails[1]))
+
+
 # ---------------------------------------------------------------- features and windows
 
 
@@ -391,6 +399,14 @@ def ingest_engine_cycles_stream(spark: SparkSession, tables_dir: str) -> DataFra
     return table.read().select(*CURATED_COLUMNS)
 
 
+def fleet_status_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream all delivered readings and return the status of every running engine."""
+    from fleetlife.streaming.fleet_status import stream_fleet_status
+
+    source = tables.stream_path(spark, tables_dir, tables.ENGINE_CYCLES)
+    return stream_fleet_status(spark, source, _scaler(spark, tables_dir), new_work_dir(spark, "fleet_status"))
+
+
 def score_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the upload lines through the arrival scorer with the typed datasets' scalers."""
     from fleetlife.streaming.arrivals import score_arrivals as run
