@@ -96,6 +96,16 @@ def last_windows(
     return grouped.select(*unit_keys, "end_cycle", "n_real", window.alias("window"))
 
 
+def with_padded_copies(windows: DataFrame, length: int = config.WINDOW_LENGTH) -> DataFrame:
+    """The windows and a copy of each with all but its last k rows set to zero, k running from 1 to length - 1 by `position`.
+
+    New units have few rows and padded windows, which training windows never are.
+    """
+    missing = F.lit(length - 1) - F.col("position") % (length - 1)
+    padded = F.transform("window", lambda row, i: F.when(i < missing, F.transform(row, lambda _: F.lit(0.0))).otherwise(row))
+    return windows.unionByName(windows.withColumn("window", padded))
+
+
 def sample_index(units: DataFrame, group=("dataset",), order: str = "unit_id") -> DataFrame:
     """Number units from 0 per dataset by ascending unit_id (`sample_index`)."""
     ranked = with_positions(units, unit_keys=group, order=order, buckets=[F.floor(F.col(order) / F.lit(UNIT_ID_BUCKET))])

@@ -420,15 +420,34 @@ def score_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_linear_rul_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from fleetlife.plans.training import fit_mllib_models
+    """Fit a linear model per dataset, with the parameters that suit held-out windows best."""
+    from fleetlife.plans.linear_models import fit_linear_models
+
+    return fit_linear_models(model_telemetry(spark, tables_dir), truth(spark, tables_dir))[0]
+
+
+def select_model_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each parameter setting of the linear model does on held-out windows, and on test units if it is chosen."""
+    from fleetlife.plans.linear_models import fit_linear_models
+
+    results, candidates, _ = fit_linear_models(model_telemetry(spark, tables_dir), truth(spark, tables_dir))
+    tested = candidates.join(F.broadcast(results.select("dataset", "test_rmse")), "dataset", "left")
+    return tested.select(
+        "dataset", "candidate", F.lit("linear").alias("model_kind"), "n_validation", "val_rmse", "baseline_rmse", "chosen", F.when(F.col("chosen"), F.col("test_rmse")).alias("test_rmse")
+    )
+
 
-    return fit_mllib_models(spark, model_telemetry(spark, tables_dir), truth(spark, tables_dir), "linear")
+def backtest_failure_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long before each failure a model that never saw the engine would have warned."""
+    from fleetlife.plans.linear_models import backtest_warnings
+
+    return backtest_warnings(model_telemetry(spark, tables_dir))
 
 
 def fit_gbt_rul_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     from fleetlife.plans.training import fit_mllib_models
 
-    return fit_mllib_models(spark, model_telemetry(spark, tables_dir), truth(spark, tables_dir), "gbt")
+    return fit_mllib_models(spark, model_telemetry(spark, tables_dir), truth(spark, tables_dir), "gbt")[0]
 
 
 def run_all_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -444,23 +463,53 @@ def run_all_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Save the scaler and the reference model of every typed dataset, then read the scaler back.
+    """Fit and save every typed dataset's linear model with its scaler and feature order, and read the scaler back.
 
     Loading a dataset without a stored model raises `MissingModelError`.
     """
-    from fleetlife.models.reference import SCALE
-
-    scaler = _scaler(spark, tables_dir)
-    store = stores.ModelStore(spark, new_work_dir(spark, "model_store"))
-    store.save_scaler(scaler)
-    weights = spark.createDataFrame(
-        [(ds, "reference", "scale", 0, [1], [SCALE]) for ds in TYPED_DATASETS],
-        "dataset string, kind string, name string, position int, shape array<int>, values array<double>",
-    )
-    store.save_weights(weights)
+    store = trained_models(spark, tables_dir, "linear")
+    for dataset in TYPED_DATASETS:
+        store.load(dataset)
     return store.scaler(TYPED_DATASETS)
 
 
+def trained_models(spark: SparkSession, tables_dir: str, kind: str) -> stores.ModelStore:
+    """Train and store the models of one kind (linear, gbt or lstm) for all typed datasets."""
+    from fleetlife.plans import linear_models, training
+
+    inputs = model_telemetry(spark, tables_dir), truth(spark, tables_dir)
+    if kind == "linear":
+        return linear_models.fit_linear_models(*inputs)[2]
+    if kind == "gbt":
+        return training.fit_mllib_models(spark, *inputs, kind)[1]
+    if kind == "lstm":
+        return training.fit_lstm_models(spark, *inputs)[2]
+    raise ValueError(f"unknown kind of model {kind!r}")
+
+
+def score_fleet_trained_model(spark: SparkSession, tables_dir: str, model_kind: str = "lstm", store: stores.ModelStore | None = None) -> DataFrame:
+    """Score each runnable upload request with the stored model of its dataset; models are trained first unless a store is given.
+
+    Error records and the fleet status table are written as by `score_fleet`. A
+    requested dataset without a model raises `MissingModelError`.
+    """
+    from fleetlife.models.stored import predict_stored
+
+    store = store or trained_models(spark, tables_dir, model_kind)
+    lines, requests = upload_lines(spark, tables_dir), upload_requests(spark, tables_dir)
+    inputs = scoring.upload_inputs(lines, requests)
+    # At most one row per known dataset.
+    wanted = [r.model_dataset for r in inputs[0].where("outcome = 'ok'").select("model_dataset").distinct().collect()]
+    predict = lambda windows: predict_stored(windows, store, wanted, dataset="model_dataset")
+    scored, errors = scoring.score_fleet(lines, requests, store.scaler(), predict, inputs=inputs)
+    path = new_work_dir(spark, "trained_fleet_status")
+    scored = scored.withColumn("model_kind", F.lit(model_kind))
+    scored = stores.write_and_read(scored.select("request_id", "file_name", "model_dataset", "unit_id", "model_kind", "predicted_rul", "predicted_rul_2dp", "status"), f"{path}/scored")
+    errors.write.mode("overwrite").parquet(f"{path}/errors")
+    stores.write_report(scored, f"{path}/status", dict(zip(["unit_id", "predicted_rul", "status"], config.FLEET_STATUS_HEADERS)), per="request_id")
+    return scored
+
+
 # Epoch limit of network training; early stopping (15 epochs without a lower
 # validation loss) usually ends it sooner.
 NETWORK_MAX_EPOCHS = 100
@@ -475,26 +524,29 @@ def _lstm_config(max_epochs: int):
 def fit_lstm_rul_model(spark: SparkSession, tables_dir: str, max_epochs: int = NETWORK_MAX_EPOCHS) -> DataFrame:
     from fleetlife.plans.training import fit_lstm_models
 
-    results, _, _ = fit_lstm_models(spark, model_telemetry(spark, tables_dir), truth(spark, tables_dir), cfg=_lstm_config(max_epochs))
+    results, *_ = fit_lstm_models(spark, model_telemetry(spark, tables_dir), truth(spark, tables_dir), cfg=_lstm_config(max_epochs))
     return results.select("dataset", "n_train", "n_validation", "baseline_rmse", "val_rmse", "test_rmse", "n_parameters", "epochs_run")
 
 
 def training_history(spark: SparkSession, tables_dir: str, max_epochs: int = NETWORK_MAX_EPOCHS) -> DataFrame:
     from fleetlife.plans.training import fit_lstm_models
 
-    _, history, _ = fit_lstm_models(spark, model_telemetry(spark, tables_dir), truth(spark, tables_dir), cfg=_lstm_config(max_epochs))
+    _, history, *_ = fit_lstm_models(spark, model_telemetry(spark, tables_dir), truth(spark, tables_dir), cfg=_lstm_config(max_epochs))
     return history
 
 
+def resume_network_training(spark: SparkSession, tables_dir: str, max_epochs: int = NETWORK_MAX_EPOCHS) -> DataFrame:
+    """Training history of all networks across a stop, after which training goes on from its saved state."""
+    from fleetlife.plans.training import resume_lstm_training
+
+    history, _ = resume_lstm_training(spark, model_telemetry(spark, tables_dir), truth(spark, tables_dir), cfg=_lstm_config(max_epochs))
+    return history.select("dataset", "epoch", "session", "loss", "mae", "val_loss", "val_mae", "learning_rate")
+
+
 def predict_rul_stored_model(spark: SparkSession, tables_dir: str, max_epochs: int = NETWORK_MAX_EPOCHS) -> DataFrame:
     """Train and store a network per dataset, load it back from the store and score every window."""
-    from fleetlife.models.lstm_spark import flat_windows, score_windows
-    from fleetlife.plans.training import fit_lstm_models, model_windows
-
-    cfg = _lstm_config(max_epochs)
-    tele, t = model_telemetry(spark, tables_dir), truth(spark, tables_dir)
-    _, _, store = fit_lstm_models(spark, tele, t, cfg=cfg)
-    weights = {ds: store.load(ds)["arrays"] for ds in TYPED_DATASETS}
-    windows, _ = model_windows(tele, t, new_work_dir(spark, "stored_model_windows"))
-    scored = score_windows(flat_windows(windows), weights, cfg.spec)
-    return scored.select("dataset", "split", "unit_id", "end_cycle", F.greatest(F.col("predicted"), F.lit(0.0)).alias("predicted_rul"))
+    from fleetlife.models.stored import predict_stored
+    from fleetlife.plans.training import fit_lstm_models
+
+    _, _, store, windows = fit_lstm_models(spark, model_telemetry(spark, tables_dir), truth(spark, tables_dir), cfg=_lstm_config(max_epochs))
+    return predict_stored(windows, store, TYPED_DATASETS).select("dataset", "split", "unit_id", "end_cycle", "predicted_rul")

@@ -117,12 +117,26 @@ class ModelStore:
         return df
 
     def load(self, dataset: str) -> dict:
-        """Weights of one dataset's model as NumPy arrays by name (bounded by the model size)."""
+        """One dataset's model: its kind, and its weights as NumPy arrays by name, or a fitted tree model.
+
+        Both are bounded by the size of a model. Raises MissingModelError if none is stored.
+        """
         import numpy as np
 
+        from fleetlife.models import mllib
+
+        if has_path(self.spark, f"{self.mllib_path(dataset)}/metadata"):
+            return {"kind": "gbt", "model": mllib.load("gbt", self.mllib_path(dataset))}
         rows = self.weights(dataset).orderBy("position").collect()
         return {"kind": rows[0].kind, "arrays": {r.name: np.asarray(r.values, dtype=np.float64).reshape(r.shape) for r in rows}}
 
 
-def feature_order(features=config.FEATURES) -> list[tuple[int, str]]:
-    return list(enumerate(features))
+def has_path(spark: SparkSession, path: str) -> bool:
+    """Whether something is stored under a path, in any file system that Spark reads."""
+    try:
+        spark.read.text(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
