@@ -82,12 +82,26 @@ def joined(parts: list[dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
     return parts[0] if len(parts) == 1 else {name: np.concatenate([p[name] for p in parts]) for name in parts[0]}
 
 
+def after_first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows (doc, hash, first) for each document that has a hash after the first one, from rows (doc, hash) by hash and doc."""
+    last = first = None
+    for batch in batches:
+        hashes, docs = batch["hash"].to_numpy(np.int64), batch["doc"].to_numpy(np.int64)
+        if len(docs):
+            new = np.append(hashes[0] != last, hashes[1:] != hashes[:-1])
+            starts = np.maximum.accumulate(np.where(new, np.arange(len(docs)), -1))
+            firsts = np.where(starts < 0, docs[0] if first is None else first, docs[starts])
+            later = docs > firsts
+            yield pd.DataFrame({"doc": docs[later], "hash": hashes[later], "first": firsts[later]})
+            last, first = hashes[-1], firsts[-1]
+
+
 def seen_before(found: DataFrame) -> DataFrame:
     """For each document (doc) the hashes that an earlier document has too, and the first documents that have them.
 
-    `found` has one row per document and distinct hash. Counting per hash starts
-    in each task, so a hash that every document has costs one row per task.
+    `found` has one row per document and distinct hash. It is exchanged once and
+    read in order, so the first document of a hash comes before all others and no
+    hash is held in memory, however many documents have it.
     """
-    firsts = found.groupBy("hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").drop("last")
-    later = found.join(firsts, "hash").where("doc > first")
+    later = found.select("doc", "hash").repartition("hash").sortWithinPartitions("hash", "doc").mapInPandas(after_first, "doc long, hash long, first long")
     return later.groupBy("doc").agg(F.collect_list("hash").alias("hashes"), F.collect_set("first").alias("firsts"))

@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 from fleetlife.llm.repeats import seen_before
 from fleetlife.llm.shingles import running_sums, runs_between
 from fleetlife.llm.textops import doc_order, limit_batches, mix64
-from fleetlife.session import new_work_dir
-from fleetlife.sources.stores import write_and_read
 
 # In scripts without spaces each character is a word of its own, but counts for
 # less: lengths are in quarters of a word.
@@ -125,7 +123,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     limit_batches(docs.sparkSession)
     columns = [c for c in docs.columns if c != "repeats"]
     found = docs.select(doc_order().alias("doc"), F.explode(F.pandas_udf(run_hashes, "array<long>")("text")).alias("hash"))
-    earlier = seen_before(write_and_read(found, new_work_dir(docs.sparkSession, "sentence-runs")))
+    earlier = seen_before(found)
 
     @F.pandas_udf("text string, n_sentences int, n_removed int, words_removed long")
     def cleaned(texts: pd.Series, seen: pd.Series) -> pd.DataFrame:

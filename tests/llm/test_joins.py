@@ -149,3 +149,21 @@ def test_runs_of_odd_rows(spark):
     assert periodic_runs.find_periodic_runs(docs.where("doc_id = -1")).count() == 0
     with pytest.raises(ValueError):
         periodic_runs.find_periodic_runs(docs, min_periods=1)
+
+
+def test_hashes_after_their_first_document_equal_brute_force(spark):
+    """One hash is in every document, and batches of three rows cut through its group."""
+    from fleetlife.llm.repeats import seen_before
+
+    rng = random.Random(2)
+    held = {doc: {0, *rng.sample(range(1, 40), 6)} for doc in range(60)}
+    rows = [(doc, h) for doc, hashes in held.items() for h in hashes] + [(7, 0)]
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    try:
+        found = {r.doc: (sorted(set(r.hashes)), sorted(r.firsts)) for r in seen_before(spark.createDataFrame(rows, "doc long, hash long").repartition(4)).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    first = {h: min(doc for doc, hashes in held.items() if h in hashes) for h in range(40) if any(h in hashes for hashes in held.values())}
+    want = {doc: sorted(h for h in hashes if first[h] < doc) for doc, hashes in held.items()}
+    assert found == {doc: (hashes, sorted({first[h] for h in hashes})) for doc, hashes in want.items() if hashes}
