@@ -56,7 +56,7 @@ def test_stored_models_score_their_own_dataset_as_before(spark, tmp_path):
     found = {(r.dataset, r.unit_id): r.predicted_rul for r in predict_stored(windows, store, ["A", "B"]).collect()}
     m = models.first()
     for r in windows.where("dataset = 'A'").collect():
-        assert found["A", r.unit_id] == pytest.approx(max(0.0, float(np.array([[v or 0.0 for row in r.window for v in row]]) @ m.weights + m.intercept)), abs=1e-9)
+        assert found["A", r.unit_id] == pytest.approx(max(0.0, float(np.array([v or 0.0 for row in r.window for v in row]) @ m.weights + m.intercept)), abs=1e-9)
     before = {r.unit_id: r.predicted_rul for r in mllib.predict(trees, windows.where("dataset = 'B'")).collect()}
     assert {u: p for (d, u), p in found.items() if d == "B"} == before
     with pytest.raises(MissingModelError, match="C"):
