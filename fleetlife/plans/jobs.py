@@ -356,19 +356,10 @@ def residual_trend(spark: SparkSession, tables_dir: str, n: int = 100, offset: i
 
 
 def evaluate_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-run summary. Metrics, labels and bias reports get a folder per run; the labels are read back and must hold every sample."""
-    pred = predictions(spark, tables_dir)
-    path = new_work_dir(spark, "run_reports")
-    summary = stores.write_and_read(evaluation.evaluate_run(pred), f"{path}/summary")
-    stores.write_report(summary, f"{path}/metrics", dict(zip(["dataset", "rmse", "mae", "r2"], config.METRICS_HEADERS)), per="run_id")
-    stores.write_report(summary, f"{path}/bias", dict(zip(["mean_residual", "std_residual", "bias_type", "bias_strength"], config.BIAS_HEADERS)), per="run_id")
-    labels = evaluation.prediction_labels(pred)
-    stores.write_report(labels, f"{path}/labels", dict(zip(["sample_index", "actual_rul", "predicted_rul", "status"], config.LABELS_HEADERS)), per="run_id")
-    exported = stores.read_labels_report(spark, f"{path}/labels").count()
-    samples = summary.agg(F.coalesce(F.sum(F.col("n_scored") + F.col("n_unscored")), F.lit(0))).first()[0]
-    if exported != samples:
-        raise RuntimeError(f"the labels report holds {exported} of {samples} samples")
-    return summary
+    """Per-run summary. Metrics, labels and bias reports get a folder per run."""
+    from fleetlife.plans.model_reports import summarize_runs
+
+    return summarize_runs(predictions(spark, tables_dir), new_work_dir(spark, "run_reports"))
 
 
 def run_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -452,14 +443,14 @@ def fit_gbt_rul_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_all_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every catalogue dataset end to end: typed ones from the curated telemetry, archived ones from text."""
-    from fleetlife.plans.training import run_all_datasets as run
+    from fleetlife.plans import model_reports
 
     cols = list(config.ROW_KEYS) + list(config.VALUE_COLUMNS)
     both = telemetry(spark, tables_dir).select(*cols).unionByName(text_telemetry(spark, tables_dir).select(*cols))
     catalogue = tables.load(spark, tables_dir, tables.FLEET_DATASETS)
     # The catalogue is a handful of rows, one per dataset.
     datasets = [r.dataset for r in catalogue.select("dataset").orderBy("dataset").collect()]
-    return run(spark, both, truth(spark, tables_dir), datasets, new_work_dir(spark, "all_datasets"))
+    return model_reports.run_all_datasets(both, truth(spark, tables_dir), datasets, new_work_dir(spark, "all_datasets"))
 
 
 def model_store(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -528,6 +519,15 @@ def fit_lstm_rul_model(spark: SparkSession, tables_dir: str, max_epochs: int = N
     return results.select("dataset", "n_train", "n_validation", "baseline_rmse", "val_rmse", "test_rmse", "n_parameters", "epochs_run")
 
 
+def evaluate_trained_models(spark: SparkSession, tables_dir: str, max_epochs: int = NETWORK_MAX_EPOCHS) -> DataFrame:
+    """Train a linear model, boosted trees and a network per dataset, and rank them with the stored runs."""
+    from fleetlife.plans import model_reports
+
+    return model_reports.evaluate_trained_models(
+        model_telemetry(spark, tables_dir), truth(spark, tables_dir), predictions(spark, tables_dir), new_work_dir(spark, "trained_models"), network=_lstm_config(max_epochs)
+    )
+
+
 def training_history(spark: SparkSession, tables_dir: str, max_epochs: int = NETWORK_MAX_EPOCHS) -> DataFrame:
     from fleetlife.plans.training import fit_lstm_models
 

@@ -9,7 +9,7 @@ returned in a quarantine table with a reason instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlife import config
@@ -22,17 +22,19 @@ QUARANTINE_SCHEMA = "file_name string, line_no bigint, line string, reason strin
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files into `(file_name, line_no, line)` with 1-based line numbers.
+    """Read text files into `(file_name, line_no, line)` with exact 1-based line numbers.
 
-    Each file is read whole and split on line feeds, so line numbers are exact;
-    use it for files of modest size such as truth lists and uploads.
+    Only line feeds end a line. Large files are read in blocks by several tasks.
+    A task reads its block in order, so a row's increasing id less the block's
+    first one is its place there, and the blocks before add their line counts.
     """
-    raw = spark.read.text(path, wholetext=True)
-    parts = raw.select(F.col("_metadata.file_path").alias("file_name"), F.split("value", "\n").alias("_lines"))
-    lines = parts.select("file_name", F.size("_lines").alias("_n"), F.posexplode("_lines").alias("i", "line"))
-    # A final line feed ends the last line; it does not start an empty one.
-    lines = lines.where(~((F.col("i") == F.col("_n") - 1) & (F.col("line") == "")))
-    return lines.select("file_name", (F.col("i") + 1).cast("bigint").alias("line_no"), "line")
+    raw = spark.read.option("lineSep", "\n").text(path)
+    block = ["file_name", "start"]
+    read = raw.select(F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"))
+    counts = read.groupBy(*block).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = F.sum("n").over(Window.partitionBy("file_name").orderBy("start").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select(*block, (F.coalesce(earlier, F.lit(0)) - F.col("first") + 1).alias("offset"))
+    return read.join(offsets, block).select("file_name", (F.col("id") + F.col("offset")).cast("bigint").alias("line_no"), "line")
 
 
 def _distinct_lines(lines: DataFrame) -> DataFrame:

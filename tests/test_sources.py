@@ -156,6 +156,21 @@ def test_raw_files_read_like_their_lines(spark, tmp_path):
     assert [(r.line_no, r.unit_id, r.time_cycles, r.s_21) for r in typed] == [(2, 3, 1, 24.0), (3, 3, 2, 24.0)]
 
 
+def test_large_text_files_are_read_in_blocks_with_exact_line_numbers(spark, tmp_path):
+    # Made-up lines of very different lengths, blank ones and carriage returns among them.
+    files = {"a.txt": ["x" * (i * 37 % 90) + ("\r" if i % 5 == 0 else "") for i in range(400)], "b.txt": ["", "last"], "c.txt": []}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines) + ("\n" if name == "a.txt" else ""), newline="")
+    whole = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 10
+        found = text.read_text_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", whole)
+    assert sorted((r.file_name[-5:], r.line_no, r.line) for r in found) == [(name, i + 1, line) for name, lines in files.items() for i, line in enumerate(lines)]
+
+
 def test_filter_fleet_and_first_samples(spark):
     from fleetlife.operators.profiles import filter_fleet, first_samples
 
