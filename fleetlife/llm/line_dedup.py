@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlife.llm.repeats import deal_into_blocks, hashed_bitmap, in_bitmap, whole_groups
+from fleetlife.llm.repeats import deal_into_blocks, dealt_groups, hashed_bitmap, in_bitmap
 from fleetlife.llm.shingles import running_sums, runs_between
 from fleetlife.llm.textops import doc_order, limit_batches, mix64, slices
 from fleetlife.session import new_work_dir
@@ -180,15 +180,21 @@ def near_earlier_lines(docs: DataFrame, firsts: DataFrame, edits: int) -> DataFr
                     yield pd.DataFrame({"id": hashes[found], "line": [own[i] for i in found]})
 
     texts = docs.select("text").mapInPandas(lines, "id long, line string").join(ids, "id").dropDuplicates(["id"])
-    texts = texts.join(firsts.withColumnRenamed("hash", "id"), "id")
-    grouped = deal_into_blocks(shared).join(texts, "id").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "first", "id")
+    texts = write_and_read(texts.join(firsts.withColumnRenamed("hash", "id"), "id"), new_work_dir(spark, "lines"))
+
+    @F.pandas_udf("boolean")
+    def near(lines: pd.Series, others: pd.Series) -> pd.Series:
+        return pd.Series([within_edits(a, b, edits) for a, b in zip(lines, others)], dtype=bool)
+
+    dealt, after_first = deal_into_blocks(shared, texts, "line", near, order=("first", "id"))
+    grouped = dealt.join(texts, "id").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "first", "id")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group in whole_groups(batches, ["key", "i", "j"]):
+        for group in dealt_groups(batches):
             if found := list(covered(group["line"].tolist(), group["own"], edits)):
                 yield pd.DataFrame({"id": group["id"][found]})
 
-    return grouped.mapInPandas(compare, "id long").distinct()
+    return grouped.mapInPandas(compare, "id long").union(after_first.select("id")).distinct()
 
 
 def going(lines: list[str], repeated: list[bool]) -> list[bool]:

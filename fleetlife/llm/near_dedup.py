@@ -9,7 +9,8 @@ shingle sets decides.
 Equal shingle sets are one class from the start, so copies cost nothing later.
 A bucket of n documents is not expanded into its n * n pairs: it is compared
 where its sets lie, and returns one link for each two groups that meet, at most
-n - 1 in all. Large buckets are cut into blocks that are compared two by two.
+n - 1 in all. A large bucket is first compared with one of its members; only
+what is not similar to that meets the others, in blocks.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.llm.components import connected_components
-from fleetlife.llm.repeats import deal_into_blocks, probably_among, whole_groups
+from fleetlife.llm.repeats import deal_into_blocks, dealt_groups, probably_among
 from fleetlife.llm.shingles import shingle_hashes
 from fleetlife.llm.textops import limit_batches, mix64
 from fleetlife.session import cut_lineage, new_work_dir
@@ -77,13 +78,23 @@ def links(ids: np.ndarray, blocks: np.ndarray, sets: list[np.ndarray], similarit
     """Links that connect whatever members of a bucket are similar enough, directly or through others.
 
     Members of the same block (where there are two) meet in a group of their own.
+    Those similar to the first member are linked by that and not compared again.
     """
-    sizes = np.array([len(s) for s in sets])
+    apart, sizes = blocks.min() != blocks.max(), np.array([len(s) for s in sets])
+    shared = np.add.reduceat(np.isin(np.concatenate(sets), sets[0]), np.append(0, np.cumsum(sizes)[:-1]), dtype=np.int64)
+    with_first = (shared >= similarity * (sizes + sizes[0] - shared)) & ~(apart & (blocks == blocks[0]))
+    with_first[0] = True
+    for i in np.flatnonzero(with_first)[1:]:
+        yield int(ids[i]), int(ids[0])
+    if len(ids) == 2 or with_first.all():
+        return
+
+    order, known = np.argsort(~with_first, kind="stable"), int(with_first.sum())
+    ids, blocks, sizes, sets = ids[order], blocks[order], sizes[order], [sets[i] for i in order]
     starts = np.append(0, np.cumsum(sizes)[:-1])
     _, values = np.unique(np.concatenate(sets), return_inverse=True)
-    own, group = np.zeros(values.max() + 1, bool), np.arange(len(ids))
-    apart = blocks.min() != blocks.max()
-    for i in range(1, len(ids)):
+    own, group = np.zeros(values.max() + 1, bool), np.maximum(np.arange(len(ids)) - known + 1, 0)
+    for i in range(known, len(ids)):
         mine = values[starts[i] : starts[i] + sizes[i]]
         own[mine] = True
         shared = np.add.reduceat(own[values[: starts[i]]], starts[:i], dtype=np.int64)
@@ -97,15 +108,28 @@ def links(ids: np.ndarray, blocks: np.ndarray, sets: list[np.ndarray], similarit
 
 def linked_members(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) between the members of each bucket; `buckets` has key, id and n (size of the set), `sets` id and shingles."""
-    grouped = deal_into_blocks(buckets, F.greatest(F.lit(1.0), F.col("n") / USUAL_SHINGLES)).join(sets, "id").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "id")
+
+    @F.pandas_udf("boolean")
+    def similar(sets: pd.Series, others: pd.Series) -> pd.Series:
+        def one(a: bytes, b: bytes) -> bool:
+            if a == b:
+                return True
+            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+            shared = len(np.intersect1d(a, b, assume_unique=True))
+            return shared >= similarity * (len(a) + len(b) - shared)
+
+        return pd.Series([one(a, b) for a, b in zip(sets, others)], dtype=bool)
+
+    dealt, with_first = deal_into_blocks(buckets, sets, "shingles", similar, weight=F.greatest(F.lit(1.0), F.col("n") / USUAL_SHINGLES))
+    grouped = dealt.join(sets, "id").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "id")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group in whole_groups(batches, ["key", "i", "j"]):
+        for group in dealt_groups(batches):
             found = list(links(group["id"], group["own"], [np.frombuffer(s, np.uint64) for s in group["shingles"]], similarity))
             if found:
                 yield pd.DataFrame(found, columns=["a", "b"])
 
-    return grouped.mapInPandas(compare, "a long, b long").distinct()
+    return grouped.mapInPandas(compare, "a long, b long").union(with_first).distinct()
 
 
 def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlife.session import new_work_dir
+from fleetlife.sources.stores import write_and_read
+
 # Members of a bucket that are compared in one group; larger buckets are cut into blocks.
 BLOCK = 2_000
 # Size of the bitmap of hashed ids that keeps rows without a partner out of a join.
@@ -44,19 +47,48 @@ def probably_among(column: str, ids: DataFrame) -> Column:
     return is_set(F.xxhash64(column))
 
 
-def deal_into_blocks(buckets: DataFrame, weight: Column | None = None) -> DataFrame:
-    """Deal the members (id) of each bucket (key) into groups in which every two of them meet once.
+def deal_into_blocks(buckets: DataFrame, members: DataFrame, content: str, near: Callable[[Column, Column], Column], order: tuple[str, ...] = ("id",), weight: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Deal the members (id) of each bucket (key) into groups (i, j) of bounded size, so that whatever must be compared meets once.
+
+    A bucket with more than BLOCK members is first compared with its first member
+    by `order`, through `near` of two values of `content`, a column of `members`.
+    Two members that are both near it need no comparison of their own, so only
+    the others meet everything, block by block: a bucket of near copies costs work
+    in proportion to its size. Members that need more memory than others may count
+    for more than one, by `weight`.
 
-    A bucket with more than BLOCK members is cut by id into blocks, and every two
-    blocks meet in the group (i, j), so no group has more than about 2 * BLOCK
-    members. `own` is a member's block. Members that need more memory than others
-    may count for more than one, by `weight`.
+    Returns the groups (key, i, j, own, id), where `own` is a member's block, and the
+    members (id) near the first one of their bucket (head).
     """
-    members = F.count(F.lit(1)) if weight is None else F.sum(weight)
-    blocks = buckets.groupBy("key").agg(F.ceil(members / F.lit(BLOCK)).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    meetings = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least("own", other).alias("i"), F.greatest("own", other).alias("j")))
-    return buckets.join(blocks, "key").withColumn("own", own).withColumn("group", F.explode(meetings)).select("key", "group.*", "own", "id")
+    folder = new_work_dir(buckets.sparkSession, "large-buckets")
+    rows = buckets.select("key", "id", (F.lit(1.0) if weight is None else weight).alias("weight"))
+    large = rows.groupBy("key").agg(F.ceil(F.sum("weight") / BLOCK).cast("int").alias("parts")).where("parts > 1")
+    large = write_and_read(large, f"{folder}/keys")
+    small = rows.join(large, "key", "left_anti").select("key", *[F.lit(0).alias(c) for c in ("i", "j", "own")], "id")
+
+    # A copy of the first member goes to each part of its bucket, so no task gets a whole bucket.
+    rows = rows.join(large, "key").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    first = rows.join(members.select(*order), "id").groupBy("key", "parts").agg(F.min(F.struct(*order)).alias("first"))
+    heads = first.select("key", F.col("first.id").alias("id"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).join(members, "id")
+    heads = heads.select("key", "part", F.col("id").alias("head"), F.col(content).alias("head_content"))
+    met = rows.join(members.select("id", content), "id").join(heads, ["key", "part"])
+    met = write_and_read(met.select("key", "id", "weight", "head", near(F.col(content), F.col("head_content")).alias("near")), f"{folder}/compared")
+
+    blocks = lambda which: F.ceil(F.sum(F.when(which, F.col("weight"))) / BLOCK).cast("int")
+    counts = met.groupBy("key").agg(blocks(~F.col("near")).alias("far_blocks"), F.coalesce(blocks(F.col("near")), F.lit(1)).alias("near_blocks")).where("far_blocks > 0")
+    deal = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
+    own = F.when(F.col("near"), F.col("far_blocks") + deal("near_blocks")).otherwise(deal("far_blocks"))
+    last = F.when(F.col("near"), F.col("far_blocks")).otherwise(F.col("far_blocks") + F.col("near_blocks")) - 1
+    meetings = F.transform(F.sequence(F.lit(0), last), lambda other: F.struct(F.least("own", other).alias("i"), F.greatest("own", other).alias("j")))
+    dealt = met.join(counts, "key").withColumn("own", own).withColumn("group", F.explode(meetings)).select("key", "group.*", "own", "id")
+    return small.unionByName(dealt), met.where("near and id != head").select("id", "head")
+
+
+def dealt_groups(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:
+    """The groups of `deal_into_blocks`, from rows sorted by key, i and j; those of two blocks only if both have members."""
+    for group in whole_groups(batches, ["key", "i", "j"]):
+        if group["i"][0] == group["j"][0] or group["own"].min() != group["own"].max():
+            yield group
 
 
 def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[dict[str, np.ndarray]]:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlife.llm import decontamination, fingerprints, language_id, line_dedup, mixing, near_dedup, quality, substring_dedup, toxicity, url_filter
+from fleetlife.llm import decontamination, fingerprints, language_id, line_dedup, mixing, near_dedup, quality, repeats, substring_dedup, toxicity, url_filter
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, doc string, size string"
 WORDS = [a + b for a in ("ba", "ke", "lo", "mi", "nu", "pra", "sti") for b in ("ran", "del", "fos", "gim", "tup", "vex")]
@@ -110,6 +111,53 @@ def test_near_duplicates_equal_brute_force(spark):
     assert found[100].kept and found[101].kept and found[100].n_shingles == 0 and found[None].kept
 
 
+def test_members_near_the_first_one_are_not_compared_again(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "BLOCK", 10)
+    # Bucket 1 has 200 numbers near its first one and 15 others, bucket 2 is small, and in bucket 3 all are near.
+    values = {i: i % 7 if i < 200 else 100 * i for i in range(215)}
+    buckets = spark.createDataFrame([*[(1, i) for i in values], (2, 3), (2, 205), *[(3, i) for i in range(50)]], "key long, id long")
+    members = spark.createDataFrame(list(values.items()), "id long, value long")
+    dealt, near = repeats.deal_into_blocks(buckets, members, "value", lambda a, b: F.abs(a - b) <= 6)
+    assert {(r.id, r.head) for r in near.collect()} == {(i, 0) for i in range(1, 200)}
+    groups = {}
+    for r in dealt.collect():
+        groups.setdefault((r.key, r.i, r.j), []).append((r.own, r.id))
+    met = [(key, *sorted((a[1], b[1]))) for (key, i, j), g in groups.items() for a, b in itertools.combinations(g, 2) if i == j or a[0] != b[0]]
+    assert len(met) == len(set(met)) and {m for m in met if m[0] != 1} == {(2, 3, 205)}
+    assert {m[1:] for m in met if m[0] == 1} == {(a, b) for a, b in itertools.combinations(values, 2) if b >= 200}
+
+
+def test_large_groups_of_near_copies_equal_brute_force(spark, monkeypatch):
+    base = [prose(i, 60).split() for i in range(2)]
+    rng, texts = random.Random(9), []
+    for i in range(70):
+        words = list(base[i % 5 == 4])
+        for _ in range(rng.randint(0, 3)):
+            words[rng.randrange(60)] = f"w{rng.randrange(10**6)}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    lines = spark.createDataFrame([(i, f"{t}\n{t[5:200]}") for i, t in enumerate(texts)], "doc_id long, text string")
+    results = []
+    for block in (4, 10_000):
+        monkeypatch.setattr(repeats, "BLOCK", block)
+        results.append((sorted(map(tuple, near_dedup.group_near_duplicates(docs).collect())), sorted((r.doc_id, r.text) for r in line_dedup.remove_repeated_lines(lines, 8).collect())))
+    assert results[0] == results[1]
+    sets = [{" ".join(t.split()[i : i + 5]) for i in range(56)} for t in texts]
+    group = list(range(len(texts)))
+    for a, b in itertools.combinations(group[:], 2):
+        if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    assert [r[2] for r in results[0][0]] == group and len(set(group)) < 60
+    long = {}
+    for i, t in enumerate(texts):
+        for line in (t, t[5:200].strip()):
+            long.setdefault(line, (i, line_dedup.line_hash(line)))
+    gone = {a for a in long for b in long if long[b] < long[a] and line_dedup.within_edits(a, b, 8)}
+    kept = {line for _, text in results[0][1] for line in map(str.strip, text.split("\n")) if line}
+    assert kept == set(long) - gone
+
+
 def test_edit_distance_and_lookups_equal_the_full_matrix():
     rng = random.Random(3)
     for _ in range(3000):
