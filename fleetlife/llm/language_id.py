@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fleetlife.llm.textops import limit_batches, slices
 
 # Labelled text per language: so many documents are drawn, and their text is
-# used until it has this many characters.
+# used until it has this many characters. No single document gives more.
 SAMPLE_DOCS = 64
 SAMPLE_CHARS = 60_000
 # Documents are read in pieces of this many letters, each a new start of the parse.
@@ -75,27 +75,43 @@ def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
 class PhraseTable:
     """A suffix automaton as one table: where no match goes on, a new phrase starts.
 
-    An entry holds twice the offset of the next state's row, plus one if a
-    phrase ended there.
+    Every state has a base of its own, and its move by a letter is stored at base
+    plus letter, where the states' moves interlock. An entry holds the letter,
+    which tells a state's own moves from those of others, and the next state's
+    base. The table so grows with the learned text, not with its alphabet.
     """
 
     def __init__(self, letters: np.ndarray, width: int):
         moves = suffix_automaton(letters.tolist())
-        root = np.zeros(width, np.int64)
-        for letter, state in moves[0].items():
-            root[letter] = state
-        table = np.tile(root * width * 2 + 1, (len(moves), 1))
+        size = 1 << (2 * sum(map(len, moves)) + width).bit_length()
+        self.mask = mask = size - 1
+        taken, bases, base = bytearray(size), {}, 0
+        # States with many moves are placed while there is room.
+        for state in sorted(range(len(moves)), key=lambda s: -len(moves[s])):
+            # This walk meets every base once; `taken` marks stored moves by 1 and used bases by 2.
+            while taken[base] & 2 or any(taken[base + letter & mask] & 1 for letter in moves[state]):
+                base = base * 5 + 0x9E3779B1 & mask
+            bases[state] = base
+            taken[base] |= 2
+            for letter in moves[state]:
+                taken[base + letter & mask] |= 1
+        self.table = np.full(size, -1, np.int64)
         for state, row in enumerate(moves):
-            table[state, list(row)] = np.fromiter(row.values(), np.int64, len(row)) * width * 2
-        self.table = table.astype(np.int32 if table.max() < 2**31 else np.int64).ravel()
+            for letter, target in row.items():
+                self.table[bases[state] + letter & mask] = letter << 32 | bases[target]
+        self.root = bases[0]
+        self.start = np.full(width, self.root, np.int64)
+        for letter, state in moves[0].items():
+            self.start[letter] = bases[state]
 
     def phrases(self, pieces: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Phrases in each column of `pieces`, whose lengths fall from left to right."""
-        at, count = np.zeros(pieces.shape[1], self.table.dtype), np.ones(pieces.shape[1], np.int32)
+        at, count = np.full(pieces.shape[1], self.root, np.int64), np.ones(pieces.shape[1], np.int32)
         for letters, n in zip(pieces, np.searchsorted(-lengths, -np.arange(len(pieces)), "left")):
-            move = self.table[at[:n] + letters[:n]]
-            count[:n] += move & 1
-            at[:n] = move >> 1
+            move = self.table[at[:n] + letters[:n] & self.mask]
+            ended = move >> 32 != letters[:n]
+            count[:n] += ended
+            at[:n] = np.where(ended, self.start[letters[:n]], move & 0xFFFFFFFF)
         return count
 
 
@@ -145,7 +161,7 @@ def labelled_text(labelled: DataFrame, sample_docs: int, sample_chars: int) -> d
     ids = usable.select("doc_id", "lang", (F.length("text") > sample_chars // 8).alias("is_long")).withColumn("rank", rank)
     # At most `sample_docs` ids per language are broadcast, and the same few texts collected.
     drawn = F.broadcast(ids.where(F.col("rank") <= sample_docs).select("doc_id", "lang", "rank"))
-    rows = usable.select("doc_id", "lang", "text").join(drawn, ["doc_id", "lang"]).select("lang", "rank", "text").collect()
+    rows = usable.select("doc_id", "lang", "text").join(drawn, ["doc_id", "lang"]).select("lang", "rank", F.substring("text", 1, sample_chars).alias("text")).collect()
     texts: dict[str, str] = {}
     for row in sorted(rows, key=lambda r: (r.lang, r.rank)):
         if len(texts.get(row.lang, "")) < sample_chars:

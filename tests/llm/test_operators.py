@@ -198,6 +198,41 @@ def test_passage_search_equals_brute_force(spark):
             assert found[i].contaminated == (len(hit) > 0 and 20 * len(hit) >= len(words))
 
 
+def test_long_and_nameless_benchmark_items_are_searched_in_blocks(spark):
+    long, nameless = prose(70, 90).replace(".", ""), prose(71, 15).replace(".", "")
+    words = long.split()
+    # The last window starts in the last part of the long item; text 2 spans two parts, text 4 repeats text 3.
+    texts = {1: " ".join(words[-13:]), 2: " ".join(words[15:50]), 3: f"{nameless} {prose(72, 9)}", 4: f"{nameless} {prose(72, 9)}", 5: None, 6: prose(73, 40)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    bench = spark.createDataFrame([("long", long), (None, nameless), ("none", None), ("empty", "")], "item_id string, text string")
+    for table_words in (100_000, 20):
+        found = {r.doc_id: (r.leaks.n_hit, r.leaks["items"]) for r in decontamination.find_benchmark_passages(docs, bench, table_words=table_words).collect()}
+        assert found == {1: (13, ["long"]), 2: (35, ["long"]), 3: (15, []), 4: (15, []), 5: (0, []), 6: (0, [])}
+
+
+def test_phrases_equal_a_search_for_substrings():
+    """The second language is random Chinese characters, made up for the test."""
+    rng = random.Random(6)
+    texts = {"aa": prose(80, 300), "zz": "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(6000))}
+    model = language_id.LanguageModel(texts)
+    assert all(table.table.nbytes < 2_000_000 for table in model.tables)
+    learned = ["".join(map(chr, language_id.letters_of(texts[lang]))) for lang in model.languages]
+    samples = [prose(81, 400), prose(80, 40), texts["zz"][50:90] + " x " + texts["zz"][7:20], "Ωmega", "", "12"]
+    sizes, counts = model.phrase_counts(samples)
+    for text, size, row in zip(samples, sizes, counts):
+        letters = "".join(map(chr, language_id.letters_of(text))) if size else ""
+        for known, count in zip(learned, row):
+            phrases = 0
+            for piece in (letters[i : i + language_id.PIECE] for i in range(0, len(letters), language_id.PIECE)):
+                phrases, match = phrases + 1, ""
+                for letter in piece:
+                    if match + letter in known:
+                        match += letter
+                    else:
+                        phrases, match = phrases + 1, letter if letter in known else ""
+            assert count == phrases
+
+
 def test_mix_meets_capped_targets(spark):
     rows = [(i, prose(i, 20 + i % 7), "abcd"[min(3, i % 11)] if i % 13 else None) for i in range(300)]
     out = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).select("doc_id", "source", "mix.*").collect()
