@@ -19,7 +19,7 @@ from fleetlife.operators.windows import attach_truth, last_windows, training_win
 from fleetlife.plans import scoring
 from fleetlife.session import new_work_dir
 from fleetlife.sources import stores, tables, text, uploads
-from fleetlife.sources.telemetry import CURATED_COLUMNS, CuratedTable, curate
+from fleetlife.sources.telemetry import append_batch, curate, read_curated
 
 TYPED_DATASETS = config.MODEL_DATASETS
 
@@ -73,10 +73,10 @@ def _scaler(spark, tables_dir):
 
 
 def ingest_engine_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert all deliveries into a new curated table and return the committed table."""
-    table = CuratedTable(spark, new_work_dir(spark, "curated_telemetry"))
-    table.upsert(tables.load(spark, tables_dir, tables.ENGINE_CYCLES))
-    return table.read().select(*CURATED_COLUMNS)
+    """Append all deliveries to a new curated table and return that table."""
+    path = new_work_dir(spark, "curated_telemetry")
+    append_batch(tables.load(spark, tables_dir, tables.ENGINE_CYCLES), path)
+    return read_curated(spark, path)
 
 
 def telemetry_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -386,8 +386,7 @@ def ingest_engine_cycles_stream(spark: SparkSession, tables_dir: str) -> DataFra
     from fleetlife.streaming.ingest import ingest_stream
 
     work = new_work_dir(spark, "curated_telemetry_stream")
-    table = ingest_stream(spark, tables.stream_path(spark, tables_dir, tables.ENGINE_CYCLES), f"{work}/table", f"{work}/checkpoint")
-    return table.read().select(*CURATED_COLUMNS)
+    return ingest_stream(spark, tables.stream_path(spark, tables_dir, tables.ENGINE_CYCLES), f"{work}/table", f"{work}/checkpoint")
 
 
 def fleet_status_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

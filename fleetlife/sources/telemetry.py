@@ -6,21 +6,16 @@ corrected sensor. `curate` turns deliveries into exactly one row per
 (dataset, split, unit_id, time_cycles): the latest `ingested_at` wins and,
 among deliveries with that same time, each column takes its non-null value.
 
-The rule is a commutative, idempotent merge, so it can be applied to the
-whole history at once, to any split of it in any order, or to a stored table
-plus a new batch, always with the same result. `CuratedTable` stores the
-result as Parquet partitioned by dataset, split and a key bucket, and commits
-every upsert with a small manifest so a stopped or replayed job never loses or
-duplicates a row.
+The rule is a commutative, idempotent merge, so it gives the same result over
+the whole history at once or over batches that were curated one by one, in any
+order and any number of times. A curated table is therefore a plain Parquet
+table to which batches are appended, and reading it applies the rule once more.
 """
 
 from __future__ import annotations
 
-import functools
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from fleetlife import config
 from fleetlife.functions import nan_to_null
@@ -67,124 +62,21 @@ def curate(deliveries: DataFrame, keys=config.ROW_KEYS) -> DataFrame:
     return g.select(*keys, *values, "recorded_at", "ingested_at").select(*CURATED_COLUMNS)
 
 
-def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """Landing telemetry as delivered (NaN read as NULL), from a Parquet path."""
-    return spark.read.parquet(path)
-
-
-def curated_telemetry(deliveries: DataFrame) -> DataFrame:
-    """Alias of `curate` over the whole landing table: the telemetry every operator reads."""
-    return curate(deliveries)
-
-
-def key_bucket(buckets: int, bucket_cycles: int) -> Column:
-    """Storage bucket of a row: a hash of the unit and its cycle range.
+def append_batch(deliveries: DataFrame, path: str, batch_id: int = 0) -> None:
+    """Add deliveries to the curated table at `path`, which need not exist yet.
 
-    Hashing the cycle range as well as the unit spreads one very long unit
-    over many buckets, so an upsert never rewrites a whole hot unit at once.
+    Only the batch itself is written. A batch that is appended again, wholly or
+    in part, changes nothing that `read_curated` returns.
     """
-    return F.pmod(F.xxhash64("unit_id", F.floor(F.col("time_cycles") / F.lit(bucket_cycles))), F.lit(buckets)).cast("int")
+    batch = curate(deliveries).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    # Rows of one dataset and split go to few files, and a large one to several tasks.
+    batch.hint("rebalance", "dataset", "split").write.mode("append").partitionBy("batch_id", "dataset", "split").parquet(path)
 
 
-class CuratedTable:
-    """The curated telemetry table: Parquet plus a manifest per committed version.
+def read_curated(spark: SparkSession, path: str) -> DataFrame:
+    """One row per (dataset, split, unit_id, time_cycles) over all batches of the curated table at `path`.
 
-    Layout under `root`:
-      data/version=V/dataset=D/split=S/bucket=B/  rows written by version V
-      _commits/version=V/                         JSON manifest of version V
-
-    A manifest lists, for every (dataset, split, bucket), the folder holding its
-    rows, and for every writer the last batch it committed. An upsert rewrites
-    only the buckets its batch touches and then commits a new manifest; a crash
-    before the commit leaves the previous version intact, and a writer batch
-    that was already committed is skipped, which makes replays harmless.
+    A table of very many batches is compacted by appending what this returns to
+    a new table.
     """
-
-    MANIFEST_SCHEMA = (
-        "kind string, dataset string, split string, bucket int, path string, writer string, last_batch bigint, version bigint"
-    )
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16, bucket_cycles: int = 4096):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.buckets = buckets
-        self.bucket_cycles = bucket_cycles
-
-    def _manifest(self):
-        try:
-            commits = self.spark.read.schema(self.MANIFEST_SCHEMA).json(f"{self.root}/_commits")
-            latest = commits.agg(F.max("version")).first()[0]
-        except AnalysisException:
-            return -1, []
-        if latest is None:
-            return -1, []
-        return latest, commits.where(F.col("version") == latest).collect()
-
-    def version(self) -> int:
-        return self._manifest()[0]
-
-    def _read_paths(self, paths) -> DataFrame:
-        schema = CURATED_SCHEMA.replace("dataset string, split string, ", "") + ", version bigint, dataset string, split string, bucket int"
-        df = self.spark.read.schema(schema).option("basePath", f"{self.root}/data").parquet(*paths)
-        return df.select(*CURATED_COLUMNS)
-
-    def read(self) -> DataFrame:
-        """The committed table: one row per (dataset, split, unit_id, time_cycles)."""
-        _, rows = self._manifest()
-        paths = [r.path for r in rows if r.kind == "part"]
-        if not paths:
-            return self.spark.createDataFrame([], CURATED_SCHEMA)
-        return self._read_paths(paths)
-
-    def upsert(self, deliveries: DataFrame, writer: str = "batch", batch_id: int | None = None) -> int:
-        """Merge deliveries into the table and commit; returns the table version.
-
-        A newer `ingested_at` replaces the stored row, an older one is ignored.
-        With `batch_id`, a batch of `writer` at or below its last committed batch
-        is a replay and leaves the table unchanged.
-        """
-        version, rows = self._manifest()
-        writers = {r.writer: r.last_batch for r in rows if r.kind == "writer"}
-        if batch_id is not None and batch_id <= writers.get(writer, -1):
-            return version
-        batch = curate(deliveries).withColumn("bucket", key_bucket(self.buckets, self.bucket_cycles)).persist()
-        try:
-            # Bounded by datasets x splits x buckets, so it is safe to collect.
-            touched = {tuple(r) for r in batch.select("dataset", "split", "bucket").distinct().collect()}
-            parts = {(r.dataset, r.split, r.bucket): r.path for r in rows if r.kind == "part"}
-            old_paths = [p for k, p in parts.items() if k in touched]
-            merged = batch.drop("bucket")
-            if old_paths:
-                merged = curate(self._read_paths(old_paths).unionByName(merged))
-            new_version = version + 1
-            target = f"{self.root}/data/version={new_version}"
-            # Rebalance rather than repartition: rows still cluster by storage
-            # bucket, but adaptive execution splits a large bucket over several
-            # write tasks and merges small ones, so no task writes a whole bucket.
-            (
-                merged.withColumn("bucket", key_bucket(self.buckets, self.bucket_cycles))
-                .hint("rebalance", "dataset", "split", "bucket")
-                .write.mode("overwrite")
-                .partitionBy("dataset", "split", "bucket")
-                .parquet(target)
-            )
-        finally:
-            batch.unpersist()
-        for key in touched:
-            parts[key] = f"{target}/dataset={key[0]}/split={key[1]}/bucket={key[2]}"
-        if batch_id is not None:
-            writers[writer] = batch_id
-        manifest = [("part", d, s, b, p, None, None, new_version) for (d, s, b), p in sorted(parts.items())]
-        manifest += [("writer", None, None, None, None, w, n, new_version) for w, n in sorted(writers.items())]
-        (
-            self.spark.createDataFrame(manifest, self.MANIFEST_SCHEMA)
-            .drop("version")
-            .coalesce(1)
-            .write.mode("overwrite")
-            .json(f"{self.root}/_commits/version={new_version}")
-        )
-        return new_version
-
-
-def union_all(frames) -> DataFrame:
-    return functools.reduce(lambda a, b: a.unionByName(b), frames)
+    return curate(spark.read.schema(CURATED_SCHEMA + ", batch_id bigint").parquet(path))

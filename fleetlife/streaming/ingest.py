@@ -1,19 +1,16 @@
 """Keep the curated telemetry table current while deliveries stream in.
 
-Each micro-batch is merged into `CuratedTable` with its batch id. The merge is
-order-free (latest `ingested_at` wins, non-null values merged among ties), so
-late rows, batch boundaries and restarts never change the final table; the
-streaming checkpoint resumes after a stop, and a replayed batch id is skipped
-by the table's manifest.
+Each micro-batch is curated and appended to the table under its batch id. Reading
+merges the batches by a rule that is free of order and repetition (latest
+`ingested_at` wins, non-null values merged among ties), so late rows, batch
+boundaries, restarts and replays never change the table's content.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from fleetlife.sources.telemetry import DELIVERY_SCHEMA, CuratedTable
-
-WRITER = "engine-cycles-stream"
+from fleetlife.sources.telemetry import DELIVERY_SCHEMA, append_batch, read_curated
 
 
 def ingest_stream(
@@ -26,21 +23,17 @@ def ingest_stream(
 ):
     """Stream Parquet deliveries from `source`, a file or a folder of files, into the curated table at `table_root`.
 
-    With `available_now` the query processes what has landed and stops;
-    otherwise it keeps running and the caller owns the returned query.
+    With `available_now` the query processes what has landed and stops, and the
+    curated table is returned; otherwise it keeps running and the caller owns
+    the returned query.
     """
     reader = spark.readStream.schema(DELIVERY_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     deliveries = reader.parquet(source)
-    table = CuratedTable(spark, table_root)
-
-    def merge(batch, batch_id):
-        table.upsert(batch, writer=WRITER, batch_id=batch_id)
-
-    writer = deliveries.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-    if available_now:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-        return table
-    return writer.start()
+    writer = deliveries.writeStream.foreachBatch(lambda batch, batch_id: append_batch(batch, table_root, batch_id))
+    writer = writer.option("checkpointLocation", checkpoint)
+    if not available_now:
+        return writer.start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return read_curated(spark, table_root)
