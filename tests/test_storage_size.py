@@ -37,3 +37,10 @@ def test_stored_windows_take_a_tenth_of_their_values(spark, tmp_path):
     write_windows(train, test, str(tmp_path / "w"))
     assert sorted(read_windows(spark, str(tmp_path / "w")).collect()) == sorted(train.select("dataset", "split", "unit_id", "end_cycle", "window", "rul").collect())
     assert stored_bytes(tmp_path / "w") < 371 * WINDOW_BYTES / 10
+
+
+def test_model_windows_take_a_tenth_of_their_values(spark, tmp_path):
+    truth = spark.createDataFrame([], "dataset string, sample_index bigint, rul int")
+    windows = write_model_windows(made_up_features(spark), truth, str(tmp_path / "w"))
+    assert windows.count() == 371
+    assert stored_bytes(tmp_path / "w") < 371 * WINDOW_BYTES / 10
