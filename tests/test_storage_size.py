@@ -44,3 +44,13 @@ def test_model_windows_take_a_tenth_of_their_values(spark, tmp_path):
     windows = write_model_windows(made_up_features(spark), truth, str(tmp_path / "w"))
     assert windows.count() == 371
     assert stored_bytes(tmp_path / "w") < 371 * WINDOW_BYTES / 10
+
+
+def test_backtest_windows_take_a_tenth_of_their_values(spark):
+    feats = made_up_features(spark)
+    telemetry = feats.unionByName(feats.withColumn("unit_id", F.lit(2).cast("bigint"))).select(*config.ROW_KEYS, *config.SETTINGS, *config.KEPT_SENSORS)
+    pattern = shared_dir(spark).removeprefix("file:") + "/fleetlife-work/backtest_windows-*"
+    before = set(glob.glob(pattern))
+    assert backtest_warnings(telemetry).count() == 2
+    (path,) = set(glob.glob(pattern)) - before
+    assert stored_bytes(path) < 2 * 371 * WINDOW_BYTES / 10
