@@ -54,3 +54,9 @@ def test_backtest_windows_take_a_tenth_of_their_values(spark):
     assert backtest_warnings(telemetry).count() == 2
     (path,) = set(glob.glob(pattern)) - before
     assert stored_bytes(path) < 2 * 371 * WINDOW_BYTES / 10
+
+
+def test_reference_model_goes_through_a_window_once_per_sum(spark):
+    windows = training_windows(made_up_features(spark, 40)).localCheckpoint()
+    plan = predict_reference(windows)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("aggregate(window") == 2
