@@ -60,3 +60,9 @@ def test_reference_model_goes_through_a_window_once_per_sum(spark):
     windows = training_windows(made_up_features(spark, 40)).localCheckpoint()
     plan = predict_reference(windows)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("aggregate(window") == 2
+
+
+def test_curation_shuffles_deliveries_not_aggregates(spark):
+    plan = curate(spark.createDataFrame([], DELIVERY_SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" not in plan.split("Exchange")[1]
