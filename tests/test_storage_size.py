@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlife import config
 from fleetlife.models.reference import predict_reference
+from fleetlife.models.ridge import sum_windows
 from fleetlife.operators.windows import last_windows, training_windows
 from fleetlife.plans.linear_models import backtest_warnings
 from fleetlife.plans.training import write_model_windows
@@ -62,6 +63,16 @@ def test_reference_model_goes_through_a_window_once_per_sum(spark):
     assert plan.count("aggregate(window") == 2
 
 
+def test_summed_products_do_not_grow_with_the_tasks(spark):
+    windows = training_windows(made_up_features(spark, 40)).localCheckpoint().repartition(32)
+    sums = sum_windows(windows)
+    plan = sums._jdf.queryExecution().optimizedPlan().toString()
+    assert f"Repartition {spark.sparkContext.defaultParallelism}, false" in plan
+    values = WINDOW_BYTES // 8 + 2
+    (row,) = sums.collect()
+    assert len(row.sums) < 8 * values * (values + 1) / 2 + 1_000
+
+
 def test_curation_shuffles_deliveries_not_aggregates(spark):
     plan = curate(spark.createDataFrame([], DELIVERY_SCHEMA))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
