@@ -14,8 +14,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlife.operators.features import add_rolling
-from fleetlife.operators.sequence import with_positions
-from fleetlife.operators.windows import last_windows, training_windows, validation_split
+from fleetlife.operators.sequence import CONTEXT, POS, chunk_window, in_cycle_chunks, with_cycle_chunks, with_positions
+from fleetlife.operators.windows import last_windows, training_windows, validation_split, window_ends, with_validation_flags
 
 SENSORS = ("s_2", "s_3")
 FEATS = ("setting_1", "s_2", "s_3")
@@ -61,6 +61,31 @@ def test_rolling_with_small_chunks_equals_whole_unit(spark):
                 assert r[f"{s}_roll_std"] == pytest.approx(sd, abs=1e-9)
 
 
+def test_rolling_in_tiny_cycle_chunks_equals_whole_unit(spark):
+    df, _ = _telemetry(spark)
+    # Chunks of two cycles: the rows before one come from several others, some with a single row.
+    chunked = in_cycle_chunks(with_cycle_chunks(df, 2), lookback=4, last_as="last")
+    plain = add_rolling(with_positions(df, last_as="last"), sensors=SENSORS)
+    assert sorted(map(str, add_rolling(chunked, sensors=SENSORS).select(*plain.columns).collect())) == sorted(map(str, plain.collect()))
+
+
+def test_windows_in_tiny_cycle_chunks_equal_plain_ones(spark):
+    df, _ = _telemetry(spark)
+    df = df.withColumn("rul", F.lit(7))
+    chunked = in_cycle_chunks(with_cycle_chunks(df, 3), lookback=5)
+    found, plain = (training_windows(rows, features=FEATS, length=6).collect() for rows in (chunked, with_positions(df)))
+    assert len(plain) == 52 + 7 and sorted(map(str, found)) == sorted(map(str, plain))
+
+
+def test_rows_partitioned_by_chunk_stay_in_place(spark):
+    df, _ = _telemetry(spark)
+    rows = in_cycle_chunks(with_cycle_chunks(df).repartition("dataset", "split", "unit_id", "_chunk"), lookback=4)
+    summed = rows.withColumn("total", F.sum("s_2").over(chunk_window())).where(~F.col(CONTEXT)).select(POS, "total")
+    plan = summed._jdf.queryExecution().executedPlan().toString()
+    # Both sides read the shuffled rows; only the ends of chunks are shuffled besides, by unit and by chunk.
+    assert plan.count("REPARTITION_BY_COL") == 2 and plan.count("ENSURE_REQUIREMENTS") == 2
+
+
 def _prepared(spark):
     df, pdf = _telemetry(spark)
     return with_positions(df, bucket_cycles=5).withColumn("rul", df.time_cycles * 0 + 7), pdf
@@ -100,6 +125,19 @@ def test_validation_split_holds_out_the_last_share(spark):
     assert [(u, c) for _, u, c, _ in got] == sorted((u, c) for _, u, c in keys)
 
 
+@pytest.mark.parametrize("in_chunks", [False, True])
+def test_validation_flags_of_rows_equal_those_of_windows(spark, in_chunks):
+    df, _ = _telemetry(spark)
+    # Unit 2,051 is numbered with another range of units than the others.
+    df = df.unionByName(df.where("unit_id = 3").withColumn("unit_id", F.lit(2051).cast("long")))
+    plain = with_positions(df)
+    flagged = with_validation_flags(in_cycle_chunks(with_cycle_chunks(df, 10), lookback=3).where(~F.col(CONTEXT)) if in_chunks else plain, 0.15, length=4)
+    assert flagged.count() == 57 + 3 + 12 + 12
+    columns = ["dataset", "unit_id", "end_cycle", "position", "is_validation"]
+    found = flagged.withColumnRenamed("time_cycles", "end_cycle").where(F.col("position").isNotNull()).select(columns).collect()
+    assert sorted(found) == sorted(validation_split(window_ends(plain, 4), 0.15).select(columns).collect())
+
+
 def test_positions_summed_in_ranges_equal_plain_positions(spark):
     rows = [(g, unit, cycle) for g in "ab" for unit in range(0, 40, 3) for cycle in range(1, 2 + unit % 5)]
     df = spark.createDataFrame(rows, "g string, unit long, cycle long").repartition(3)
