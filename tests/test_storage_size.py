@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import glob
 import os
+import re
 
 from pyspark.sql import functions as F
 
 from fleetlife import config
 from fleetlife.models.reference import predict_reference
 from fleetlife.models.ridge import sum_windows
-from fleetlife.operators.windows import last_windows, training_windows
+from fleetlife.operators.sequence import with_lookback
+from fleetlife.operators.windows import last_windows, training_windows, with_validation_flags
 from fleetlife.plans.linear_models import backtest_warnings
 from fleetlife.plans.training import write_model_windows
 from fleetlife.session import shared_dir
@@ -47,6 +49,13 @@ def test_model_windows_take_a_tenth_of_their_values(spark, tmp_path):
     assert stored_bytes(tmp_path / "w") < 371 * WINDOW_BYTES / 10
 
 
+def test_features_are_not_shuffled_by_row_to_flag_their_windows(spark):
+    rows = with_lookback(made_up_features(spark, 40).repartition(4), config.WINDOW_LENGTH - 1)
+    plan = training_windows(with_validation_flags(rows), carry=["position"])._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)
+    assert keys and not any("time_cycles" in key for key in keys)
+
+
 def test_backtest_windows_take_a_tenth_of_their_values(spark):
     feats = made_up_features(spark)
     telemetry = feats.unionByName(feats.withColumn("unit_id", F.lit(2).cast("bigint"))).select(*config.ROW_KEYS, *config.SETTINGS, *config.KEPT_SENSORS)
