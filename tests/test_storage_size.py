@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import functools
 import glob
 import os
 import re
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife import config
 from fleetlife.models.reference import predict_reference
 from fleetlife.models.ridge import sum_windows
+from fleetlife.operators.features import prepare_features
 from fleetlife.operators.sequence import with_lookback
 from fleetlife.operators.windows import last_windows, training_windows, with_validation_flags
 from fleetlife.plans.linear_models import backtest_warnings
-from fleetlife.plans.training import write_model_windows
+from fleetlife.plans.training import model_windows, write_model_windows
 from fleetlife.session import shared_dir
 from fleetlife.sources.stores import read_windows, write_windows
 from fleetlife.sources.telemetry import DELIVERY_SCHEMA, curate
@@ -49,6 +52,21 @@ def test_model_windows_take_a_tenth_of_their_values(spark, tmp_path):
     assert stored_bytes(tmp_path / "w") < 371 * WINDOW_BYTES / 10
 
 
+def test_model_windows_store_no_features_and_are_those_of_stored_features(spark, tmp_path):
+    feats = made_up_features(spark, 60)
+    engines = [feats.withColumn("unit_id", F.lit(unit).cast("bigint")).where(F.col("time_cycles") <= rows) for unit, rows in ((1, 60), (2, 29), (3, 41))]
+    telemetry = functools.reduce(DataFrame.unionByName, engines)
+    telemetry = telemetry.unionByName(telemetry.where("unit_id < 3").withColumn("split", F.lit("test"))).select(*config.ROW_KEYS, *config.SETTINGS, *config.KEPT_SENSORS)
+    truth = spark.createDataFrame([("FD001", 0, 7), ("FD001", 1, 200)], "dataset string, sample_index bigint, rul int")
+    stored = write_model_windows(prepare_features(telemetry)[0], truth, str(tmp_path / "stored"))
+    pattern = shared_dir(spark).removeprefix("file:") + "/fleetlife-work/rolled_features-*"
+    before = set(glob.glob(pattern))
+    windows, _ = model_windows(telemetry, truth, str(tmp_path / "w"))
+    assert set(glob.glob(pattern)) == before
+    assert windows.count() == 31 + 12 + 2
+    assert sorted(map(repr, windows.collect())) == sorted(map(repr, stored.collect()))
+
+
 def test_features_are_not_shuffled_by_row_to_flag_their_windows(spark):
     rows = with_lookback(made_up_features(spark, 40).repartition(4), config.WINDOW_LENGTH - 1)
     plan = training_windows(with_validation_flags(rows), carry=["position"])._jdf.queryExecution().executedPlan().toString()
