@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from fleetlife import config
-from fleetlife.functions import health_status
+from fleetlife.functions import health_status, nan_to_null
 from fleetlife.models.reference import predict_reference
 from fleetlife.operators.features import tail_features
 from fleetlife.operators.windows import last_windows
@@ -38,7 +38,8 @@ TAIL_ROWS = config.WINDOW_LENGTH + config.ROLL_WIDTH - 1
 # Cycles whose marks are kept in one value of the state.
 MARKED_CYCLES = 4096
 
-TAIL_SCHEMA = "dataset string, unit_id bigint, readings bigint, time_cycles int, " + ", ".join(f"{c} double" for c in READINGS)
+# Values travel as one array: engines are many and small, and each column takes time per engine.
+TAIL_SCHEMA = "dataset string, unit_id bigint, readings bigint, time_cycles int, values array<double>"
 STATUS_SCHEMA = "dataset string, unit_id bigint, last_cycle int, readings bigint, predicted_rul double, status string"
 
 
@@ -67,7 +68,7 @@ class EngineTail(StatefulProcessor):
         """Mark the cycles as read and count those that were not."""
         added = 0
         for part in np.unique(cycles // MARKED_CYCLES).tolist():
-            known = self.marks.getValue((part,)) if self.marks.containsKey((part,)) else None
+            known = self.marks.getValue((part,))
             marks = np.unpackbits(np.frombuffer(known[0], np.uint8)) if known else np.zeros(MARKED_CYCLES, np.uint8)
             before = int(marks.sum())
             marks[cycles[cycles // MARKED_CYCLES == part] % MARKED_CYCLES] = 1
@@ -77,17 +78,16 @@ class EngineTail(StatefulProcessor):
         return added
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        stored = self.tail.get() if self.tail.exists() else None
+        stored = self.tail.get()
         readings, tail = (stored[0], pickle.loads(stored[1])) if stored else (0, None)
         for batch in rows:
-            new = batch["time_cycles"].to_numpy(np.int64), batch["stamp"].to_numpy(np.int64), batch[list(READINGS)].to_numpy(np.float64)
             if len(batch):
+                new = batch["time_cycles"].to_numpy(np.int64), batch["stamp"].to_numpy(np.int64), np.stack(batch["values"].to_numpy()).astype(np.float64)
                 readings += self.new_cycles(new[0])
                 tail = merged_tail(*(new if tail is None else map(np.concatenate, zip(tail, new))), self.rows)
         if tail is not None:
             self.tail.update((readings, pickle.dumps(tail)))
-            head = {"dataset": key[0], "unit_id": key[1], "readings": readings, "time_cycles": tail[0].astype(np.int32)}
-            yield pd.DataFrame(head).join(pd.DataFrame(tail[2], columns=list(READINGS)))
+            yield pd.DataFrame({"dataset": key[0], "unit_id": key[1], "readings": readings, "time_cycles": tail[0].astype(np.int32), "values": list(tail[2])})
 
     def close(self) -> None:
         pass
@@ -96,8 +96,10 @@ class EngineTail(StatefulProcessor):
 def engine_tails(deliveries: DataFrame) -> DataFrame:
     """The last rows of each engine that a batch of a delivery stream has readings of."""
     running = clean_deliveries(deliveries).where(F.col("split") == "test")
-    rows = running.select(*ENGINE, "time_cycles", F.unix_micros("ingested_at").alias("stamp"), *READINGS)
-    return rows.groupBy(*ENGINE).transformWithStateInPandas(EngineTail(), TAIL_SCHEMA, outputMode="Update", timeMode="None")
+    rows = running.select(*ENGINE, "time_cycles", F.unix_micros("ingested_at").alias("stamp"), F.array(*READINGS).alias("values"))
+    tails = rows.groupBy(*ENGINE).transformWithStateInPandas(EngineTail(), TAIL_SCHEMA, outputMode="Update", timeMode="None")
+    values = [nan_to_null(F.col("values")[i]).alias(name) for i, name in enumerate(READINGS)]
+    return tails.select(*ENGINE, "readings", "time_cycles", *values)
 
 
 def score_tails(tails: DataFrame, scaler: DataFrame, predict: Callable[[DataFrame], DataFrame] = predict_reference) -> DataFrame:

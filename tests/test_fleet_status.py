@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from fleetlife.operators import features_sql
@@ -11,7 +13,7 @@ from fleetlife.operators.windows import last_windows
 from fleetlife.models.reference import predict_reference
 from fleetlife.plans import jobs
 from fleetlife.sources import tables
-from fleetlife.streaming.fleet_status import read_fleet_status, stream_fleet_status
+from fleetlife.streaming.fleet_status import READINGS, EngineTail, read_fleet_status, stream_fleet_status
 from tests.compare import assert_same
 
 
@@ -44,6 +46,48 @@ def test_status_does_not_depend_on_batches_stops_or_replays(spark, small_dir, tm
     assert _rows(run()) == want == _rows(read_fleet_status(spark, root))
 
 
+class CountedState(dict):
+    """A state store in memory, in place of the stream's own, that counts its calls."""
+
+    calls = 0
+
+    def getValueState(self, name, *schema):
+        return self
+
+    getMapState = getValueState
+
+    def getValue(self, key):
+        self.calls += 1
+        return super().get(key)
+
+    def updateValue(self, key, value):
+        self.calls += 1
+        self[key] = value
+
+    def get(self):
+        return self.getValue("tail")
+
+    def exists(self):
+        return self.getValue("tail") is not None
+
+    def containsKey(self, key):
+        return self.getValue(key) is not None
+
+    def update(self, value):
+        self.updateValue("tail", value)
+
+
+def test_an_engine_reads_and_writes_each_state_once():
+    state, tail = CountedState(), EngineTail(rows=2)
+    tail.init(state)
+    for k, cycles in enumerate(([1, 2, 4], [3, 5])):
+        values = [np.full(len(READINGS), float(c)) for c in cycles]
+        batch = pd.DataFrame({"time_cycles": cycles, "stamp": k, "values": values})
+        (found,) = tail.handleInputRows(("FD001", 1), iter([batch]), None)
+        assert state.calls == 4 * (k + 1)
+    assert list(found["time_cycles"]) == [4, 5] and list(found["readings"]) == [5, 5] and found["values"][1][0] == 5.0
+
+
 def test_sensor_trends_equal_sql(spark, small_dir):
     assert_same(jobs.sensor_health_trend(spark, small_dir), small_dir, features_sql.SENSOR_TREND_SQL, ["dataset", "split", "unit_id", "sensor"], tol=2e-9)
 
